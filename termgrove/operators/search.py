@@ -136,3 +136,27 @@ def top_k(
 def rank_hits(hits: DataFrame, group_cols: list[str], k: int, id_col: str = "doc_id") -> DataFrame:
     """Rank hits by rounded score descending, then id ascending; keep ranks 1..k."""
     return top_k(hits, group_cols, [ranking_score(F.col("score")).desc(), F.col(id_col).asc()], k)
+
+
+def ranked_batch_search(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    query_id_col: str = "query_id",
+    query_col: str = "query",
+    weight_col: str = "tfidf",
+    id_col: str = "doc_id",
+) -> DataFrame:
+    """The ``k`` best hits of every query: ``(query_id_col, rank, id_col, score)``.
+
+    Ranking happens once per distinct normalized text (a popular text is ranked once,
+    however many times it was asked); the ranked lists are then joined to the ids.
+    """
+    keyed = (
+        queries.select(query_id_col, normalized_query(F.col(query_col)).alias("norm_query"))
+        .dropna(subset=["norm_query"])
+        .dropDuplicates([query_id_col])
+    )
+    hits = score_texts(index, query_word_table(keyed, "norm_query"), weight_col, id_col)
+    best = rank_hits(hits, ["norm_query"], k, id_col)
+    return keyed.join(best, "norm_query").select(query_id_col, F.col("rank").cast("int"), id_col, "score")

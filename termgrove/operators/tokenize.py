@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from termgrove.functions.text import drop_leading_bom, line_pieces, piece_terms, text_lines
 
 
-def tokenize_lines(lines: DataFrame, id_col: str = "doc_id", line_col: str = "line") -> DataFrame:
-    """Token table ``(id_col, term)`` of a line table; a null line has no terms."""
-    pieces = lines.select(
-        F.col(id_col), F.explode(line_pieces(drop_leading_bom(F.col(line_col)))).alias("piece")
-    )
-    return pieces.select(F.col(id_col), F.explode(piece_terms(F.col("piece"))).alias("term"))
+def tokenize_lines(lines: DataFrame, id_col: str | list[str] = "doc_id", line_col: str = "line") -> DataFrame:
+    """Token table ``(*id_cols, term)`` of a line table; a null line has no terms."""
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    pieces = lines.select(*ids, F.explode(line_pieces(drop_leading_bom(F.col(line_col)))).alias("piece"))
+    return pieces.select(*ids, F.explode(piece_terms(F.col("piece"))).alias("term"))
 
 
 def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.functions.weights import idf, log_tf
+from termgrove.operators.tokenize import tokenize_lines
 
 POSTING_COLUMNS = ("term", "doc_id", "term_count", "tf", "doc_freq", "idf", "tfidf")
 
@@ -87,3 +88,21 @@ def inverted_index(tf_table: DataFrame, id_col: str = "doc_id") -> DataFrame:
             "postings"
         )
     )
+
+
+def collection_weights(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    """A separate TF-IDF index per collection, with its own ``N_c`` and document frequencies.
+
+    ``versions``: current files ``(collection, doc_id, ...)``; ``lines``: their used
+    lines ``(collection, doc_id, line)``. Columns: ``collection, term, doc_id, tfidf``.
+    """
+    tokens = tokenize_lines(lines.select("collection", "doc_id", "line"), ["collection", "doc_id"])
+    counts = tokens.groupBy("collection", "term", "doc_id").agg(F.count(F.lit(1)).alias("term_count"))
+    n_c = versions.groupBy("collection").agg(F.count_distinct("doc_id").alias("n_docs"))
+    df_c = counts.groupBy("collection", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    per_term = df_c.join(n_c, "collection").select(
+        "collection", "term", idf(F.col("n_docs"), F.col("doc_freq")).alias("idf")
+    )
+    return counts.join(per_term, ["collection", "term"]).select(
+        "collection", "term", "doc_id", (log_tf(F.col("term_count")) * F.col("idf")).alias("tfidf")
+    )

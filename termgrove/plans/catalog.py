@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.operators import evaluation, feedback, query_log, stats
 from termgrove.operators import search as search_ops
-from termgrove.operators.tokenize import tokenize_documents
+from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
     corpus_size as corpus_size_op,
     doc_word_count,
@@ -21,16 +22,20 @@ from termgrove.operators.weights import (
     term_frequency,
     weighted_postings,
 )
+from termgrove.operators.weights import collection_weights
+from termgrove.plans import growth, incremental, jobs
 from termgrove.plans.corpus_index import CorpusIndex
+from termgrove.session import fresh_work_path
 from termgrove.sources import feed
 from termgrove.sources.tables import corpus_feed, read_table
 
 # Default parameters of the parameterised queries.
 DEFAULT_QUERY = "Groul  thaigadöty groul koudovoob, Saigekrease"
 DOCUMENTS_QUERY = "tion ble que"
-SNAPSHOT_TIME = "2026-04-01 00:00:00"
-UPDATE_FROM_TIME = "2026-03-01 00:00:00"
-UPDATE_TO_TIME = "2026-05-01 00:00:00"
+SNAPSHOT_TIME = "2026-04-01T00:00:00Z"
+UPDATE_FROM_TIME = "2026-03-01T00:00:00Z"
+UPDATE_TO_TIME = "2026-05-01T00:00:00Z"
+SIMILAR_TO_DOC = "notes.txt"
 
 
 # --- the corpus ------------------------------------------------------------------
@@ -168,3 +173,223 @@ def benchmark_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = _documents_postings(spark, tables_dir).select("term", "doc_id", "tfidf")
     passages = read_table(spark, tables_dir, "benchmark").select("item_id", F.col("text").alias("query"))
     return search_ops.batch_search(index, passages, query_id_col="item_id")
+
+
+# --- corpus statistics -------------------------------------------------------------
+
+
+def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, term occurrences and distinct terms of every document."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return stats.document_lengths(idx.documents, idx.lines.select("doc_id"), idx.counts)
+
+
+def collection_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total occurrences, document frequency and idf of each term."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return stats.collection_term_stats(idx.counts, idx.n_docs)
+
+
+def top_keywords_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's ten heaviest terms by TF-IDF."""
+    return stats.top_keywords(CorpusIndex.from_tables(spark, tables_dir).tfidf, 10)
+
+
+def stopword_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms found in at least half of all documents."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return stats.stopword_candidates(document_frequency_op(idx.counts), idx.n_docs)
+
+
+def hapax_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms occurring exactly once in the corpus, with their document."""
+    return stats.hapax_terms(CorpusIndex.from_tables(spark, tables_dir).counts)
+
+
+def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the index."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return stats.index_summary(idx.documents, idx.counts)
+
+
+def collection_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A separate TF-IDF index per collection folder."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return collection_weights(idx.versions, idx.lines)
+
+
+def heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms making up at least one in a thousand occurrences."""
+    return stats.heavy_terms(CorpusIndex.from_tables(spark, tables_dir).tokens, 0.001)
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct terms per collection and overall."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return stats.vocabulary_size_estimates(tokenize_lines(idx.lines, ["collection"]))
+
+
+def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequency of every term (exact counts meet every error bound)."""
+    return document_frequency_op(CorpusIndex.from_tables(spark, tables_dir).counts).select(
+        "term", F.col("doc_freq").alias("doc_freq_est")
+    )
+
+
+def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of document length in term occurrences."""
+    return stats.length_quantiles(document_lengths(spark, tables_dir))
+
+
+def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms entering the vocabulary on each day of file arrival."""
+    files, lines = corpus_feed(spark, tables_dir)
+    return growth.vocabulary_growth(files, lines)
+
+
+# --- feed audits and incremental maintenance ------------------------------------------
+
+
+def term_count_diff(
+    spark: SparkSession, tables_dir: str, t1: str = UPDATE_FROM_TIME, t2: str = UPDATE_TO_TIME
+) -> DataFrame:
+    """Term counts that changed between two feed times."""
+    files, lines = corpus_feed(spark, tables_dir)
+    return incremental.term_count_changes(files, lines, t1, t2)
+
+
+def incremental_index_update(
+    spark: SparkSession, tables_dir: str, t1: str = UPDATE_FROM_TIME, t2: str = UPDATE_TO_TIME
+) -> DataFrame:
+    """The index as of ``t2``, reached from a stored index as of ``t1`` by applying changes only."""
+    root = fresh_work_path(spark, "index")
+    jobs.index_build_job(spark, tables_dir, root, t1)
+    return jobs.incremental_index_update(spark, tables_dir, root, t1, t2).postings
+
+
+def index_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TF-IDF index exported as text postings and read back."""
+    return jobs.index_export_roundtrip(spark, tables_dir, fresh_work_path(spark, "export"))
+
+
+# --- the older text index ----------------------------------------------------------
+
+
+def legacy_index_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the older export parsed into a typed posting, or marked invalid."""
+    return jobs.legacy_postings(spark, tables_dir).drop("reason")
+
+
+def legacy_index_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """A keyword query answered from the older index, summing every matching line."""
+    return jobs.legacy_search(jobs.legacy_postings(spark, tables_dir), query)
+
+
+def merged_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current TF-IDF postings merged with legacy postings of documents the corpus lacks."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return jobs.merged_postings(idx.tfidf, idx.documents, jobs.legacy_postings(spark, tables_dir))
+
+
+# --- the query log -------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "search_log")
+
+
+def query_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query log rows that batch search skips or counts once, with the reason."""
+    return query_log.flagged_rows(_log(spark, tables_dir))
+
+
+def ranked_search_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every logged query."""
+    index = CorpusIndex.from_tables(spark, tables_dir).tfidf
+    return search_ops.ranked_batch_search(index, _log(spark, tables_dir), 10)
+
+
+def zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged queries matching no document, with how often they were asked."""
+    vocabulary = CorpusIndex.from_tables(spark, tables_dir).counts.select("term")
+    return query_log.zero_hit_queries(_log(spark, tables_dir), vocabulary)
+
+
+def popular_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most asked queries and how many documents each hits."""
+    index = CorpusIndex.from_tables(spark, tables_dir).tfidf
+    return query_log.popular_queries(_log(spark, tables_dir), index, 100)
+
+
+def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct query: its words and how many the index knows."""
+    vocabulary = CorpusIndex.from_tables(spark, tables_dir).counts.select("term")
+    return query_log.query_term_coverage(_log(spark, tables_dir), vocabulary)
+
+
+def approx_query_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per normalized query."""
+    return query_log.distinct_users_per_query(_log(spark, tables_dir))
+
+
+def trending_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent queries of each hour."""
+    return query_log.trending_queries(_log(spark, tables_dir), 5)
+
+
+def query_volume_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries and distinct users per ten-minute window."""
+    return query_log.query_volume_windows(_log(spark, tables_dir), 10)
+
+
+def query_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions, split by 30 minutes of inactivity."""
+    return query_log.query_sessions(_log(spark, tables_dir), 30)
+
+
+# --- relevance judgments -------------------------------------------------------------
+
+
+def _judged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return CorpusIndex.from_tables(spark, tables_dir).tfidf, read_table(spark, tables_dir, "judgments")
+
+
+def precision_at_10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of relevant documents among each topic's top ten hits."""
+    return evaluation.precision_at_k(*_judged(spark, tables_dir), 10)
+
+
+def ndcg_at_10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized discounted cumulative gain of each topic's top ten hits."""
+    return evaluation.ndcg_at_k(*_judged(spark, tables_dir), 10)
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average precision per topic and its mean."""
+    return evaluation.average_precision(*_judged(spark, tables_dir))
+
+
+def judgment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of repeated judgments per topic."""
+    return evaluation.judgment_agreement(read_table(spark, tables_dir, "judgments"))
+
+
+def unjudged_top_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty unjudged hits of each topic, for the next judging round."""
+    return evaluation.unjudged_top_hits(*_judged(spark, tables_dir), 20)
+
+
+def rocchio_feedback_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic re-run with a query reweighted from its judged documents."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return evaluation.rocchio_search(idx.tfidf, read_table(spark, tables_dir, "judgments"), idx.documents)
+
+
+def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """The default query expanded with the top terms of its best hits."""
+    return feedback.pseudo_relevance_feedback(CorpusIndex.from_tables(spark, tables_dir).tfidf, query)
+
+
+def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str = SIMILAR_TO_DOC) -> DataFrame:
+    """Documents most similar to one document, found by searching with its keywords."""
+    return feedback.more_like_this(CorpusIndex.from_tables(spark, tables_dir).tfidf, doc_id)

@@ -18,7 +18,14 @@ from termgrove.functions.text import TOKEN_PATTERN
 _HERE = Path(__file__).parent
 
 # Shared fragments and the markers they replace.
-_FRAGMENTS = {"@CORPUS@": "corpus_prelude", "@QUERY_WORDS@": "query_prelude"}
+_FRAGMENTS = {
+    "@CORPUS@": "corpus_prelude",
+    "@QUERY_WORDS@": "query_prelude",
+    "@LOG@": "log_prelude",
+    "@TOPICS@": "topic_prelude",
+    "@LEGACY@": "legacy_prelude",
+    "@DOCUMENTS@": "documents_prelude",
+}
 
 
 def _raw(name: str) -> str:
@@ -34,8 +41,14 @@ def load_sql(name: str, **params: str) -> str:
     """The SQL of one file with the corpus prelude, tokenizer pattern and parameters filled in."""
     text = _raw(name)
     for marker, fragment in _FRAGMENTS.items():
-        if marker in text:
-            text = text.replace(marker, _raw(fragment).strip().rstrip(","))
+        while marker in text:
+            before, after = text.split(marker, 1)
+            body = _raw(fragment).strip().rstrip(",")
+            # A fragment followed by another common table expression needs a comma.
+            rest = after.lstrip()
+            if rest and not rest.startswith(",") and not rest.upper().startswith("SELECT"):
+                body += ","
+            text = before + body + after
     params = {"FEED_FILTER": "", **params}
     text = text.replace("@TOKEN@", TOKEN_PATTERN.replace("'", "''"))
     for key, value in params.items():
