@@ -44,3 +44,41 @@ def global_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     joined = tagged.join(offsets, [*group_cols, "_part"])
     rank = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + F.lit(1)
     return joined.select(*df.columns, rank.cast("long").alias(rank_col))
+
+
+def running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column],
+    value_col: str,
+    rank_col: str = "rank",
+    sum_col: str = "running_sum",
+) -> DataFrame:
+    """Add each row's position and the inclusive running sum of ``value_col`` within its group.
+
+    Same technique as :func:`global_rank`: a range-partitioned global sort cuts big
+    groups across partitions; sums inside a partition are windowed per
+    ``(group, partition)`` and shifted by the totals of earlier partitions.
+    """
+    ordered = df.orderBy(*[F.col(c).asc() for c in group_cols], *order_cols)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
+    ).checkpoint(eager=True)
+    per_part = tagged.groupBy(*group_cols, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_s"), F.min("_row").alias("_first_row")
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *group_cols,
+        "_part",
+        "_first_row",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s_before"),
+    )
+    inside = Window.partitionBy(*group_cols, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    joined = tagged.join(offsets, [*group_cols, "_part"])
+    return joined.select(
+        *df.columns,
+        (F.col("_n_before") + F.col("_row") - F.col("_first_row") + F.lit(1)).cast("long").alias(rank_col),
+        (F.col("_s_before") + F.sum(value_col).over(inside)).alias(sum_col),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators import evaluation, feedback, query_log, stats
+from termgrove.operators import evaluation, feedback, query_log, similarity, stats
 from termgrove.operators import search as search_ops
 from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
@@ -35,7 +35,6 @@ DOCUMENTS_QUERY = "tion ble que"
 SNAPSHOT_TIME = "2026-04-01T00:00:00Z"
 UPDATE_FROM_TIME = "2026-03-01T00:00:00Z"
 UPDATE_TO_TIME = "2026-05-01T00:00:00Z"
-SIMILAR_TO_DOC = "notes.txt"
 
 
 # --- the corpus ------------------------------------------------------------------
@@ -390,6 +389,38 @@ def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str, query: str =
     return feedback.pseudo_relevance_feedback(CorpusIndex.from_tables(spark, tables_dir).tfidf, query)
 
 
-def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str = SIMILAR_TO_DOC) -> DataFrame:
-    """Documents most similar to one document, found by searching with its keywords."""
-    return feedback.more_like_this(CorpusIndex.from_tables(spark, tables_dir).tfidf, doc_id)
+def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str | None = None) -> DataFrame:
+    """Documents most similar to one document, found by searching with its keywords.
+
+    Without ``doc_id``, the document is the one with the fewest distinct terms (ties:
+    the smallest id): a short document's keywords include common words, so it has
+    neighbours, while a long one's top terms are mostly words only it uses.
+    """
+    index = CorpusIndex.from_tables(spark, tables_dir).tfidf
+    if doc_id is None:
+        sizes = index.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_terms"))
+        seed = sizes.orderBy("n_terms", "doc_id").limit(1).collect()
+        if not seed:
+            return feedback.more_like_this(index.limit(0), "")
+        doc_id = seed[0]["doc_id"]
+    return feedback.more_like_this(index, doc_id)
+
+
+# --- document similarity -------------------------------------------------------------
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the shared documents table with exactly the same term counts."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similarity.exact_duplicates(doc_word_count(tokenize_documents(docs)))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of shared documents whose term sets have Jaccard similarity of at least 0.9."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similarity.jaccard_pairs(doc_word_count(tokenize_documents(docs)), threshold)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of corpus documents whose TF-IDF vectors have cosine similarity of at least 0.8."""
+    return similarity.cosine_pairs(CorpusIndex.from_tables(spark, tables_dir).tfidf, threshold)
