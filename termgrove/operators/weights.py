@@ -42,8 +42,14 @@ def corpus_size(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
-    """Documents containing each term: ``(term, doc_freq)``. Postings are unique per pair."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    """Documents containing each term: ``(term, doc_freq)``. Postings are unique per pair.
+
+    Counting the non-null ``term_count`` (every posting has one) rather than rows keeps
+    ``term_count`` alive in this branch, so its plan below the per-term aggregate is the
+    same as the posting branch's and Spark reuses that shuffle instead of tokenizing
+    the corpus a second time.
+    """
+    return counts.groupBy("term").agg(F.count("term_count").alias("doc_freq"))
 
 
 def inverse_document_frequency(doc_freq: DataFrame, n_docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from termgrove.plans import growth, incremental, jobs
 from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.session import fresh_work_path
 from termgrove.sources import feed
-from termgrove.sources.tables import corpus_feed, read_table
+from termgrove.sources.tables import corpus_feed, read_table, spread_rows
 
 # Default parameters of the parameterised queries.
 DEFAULT_QUERY = "Groul  thaigadöty groul koudovoob, Saigekrease"
@@ -151,8 +151,12 @@ def logged_query_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the shared documents table ---------------------------------------------------
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_rows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def _documents_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, tables_dir)
     counts = doc_word_count(tokenize_documents(docs))
     return weighted_postings(counts, corpus_size_op(docs))
 
@@ -411,13 +415,13 @@ def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str | None = No
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the shared documents table with exactly the same term counts."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, tables_dir)
     return similarity.exact_duplicates(doc_word_count(tokenize_documents(docs)))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of shared documents whose term sets have Jaccard similarity of at least 0.9."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, tables_dir)
     return similarity.jaccard_pairs(doc_word_count(tokenize_documents(docs)), threshold)
 
 
