@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators import evaluation, feedback, query_log, similarity, stats
+from termgrove.operators import evaluation, feedback, learning, query_log, similarity, stats
 from termgrove.operators import search as search_ops
 from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
@@ -428,3 +428,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: fl
 def similar_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of corpus documents whose TF-IDF vectors have cosine similarity of at least 0.8."""
     return similarity.cosine_pairs(CorpusIndex.from_tables(spark, tables_dir).tfidf, threshold)
+
+
+# --- learned views -------------------------------------------------------------------
+
+
+def kmeans_document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Documents clustered by their normalised TF-IDF vectors."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return learning.kmeans_clusters(idx.postings, idx.n_docs, k)
+
+
+def latent_topics(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """A few latent topics of the term-by-document matrix, with their top terms."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return learning.latent_topics(idx.postings, idx.n_docs, k)
+
+
+def relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A relevance classifier learned from the judgments, scored on held-out pairs too."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    lengths = stats.document_lengths(idx.documents, idx.lines.select("doc_id"), idx.counts)
+    features = learning.relevance_features(idx.tfidf, read_table(spark, tables_dir, "judgments"), lengths)
+    return learning.relevance_classifier(features)
