@@ -44,12 +44,14 @@ def corpus_size(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def document_frequency(counts: DataFrame) -> DataFrame:
     """Documents containing each term: ``(term, doc_freq)``. Postings are unique per pair.
 
-    Counting the non-null ``term_count`` (every posting has one) rather than rows keeps
-    ``term_count`` alive in this branch, so its plan below the per-term aggregate is the
-    same as the posting branch's and Spark reuses that shuffle instead of tokenizing
-    the corpus a second time.
+    Every posting has ``term_count >= 1``, so ``sum(least(term_count, 1))`` counts
+    postings exactly. Reading ``term_count`` (a plain row count lets the optimizer
+    drop it) keeps this branch's plan below the per-term aggregate identical to the
+    posting branch's, so Spark reuses that shuffle instead of tokenizing twice.
     """
-    return counts.groupBy("term").agg(F.count("term_count").alias("doc_freq"))
+    return counts.groupBy("term").agg(
+        F.sum(F.least(F.col("term_count"), F.lit(1))).cast("long").alias("doc_freq")
+    )
 
 
 def inverse_document_frequency(doc_freq: DataFrame, n_docs: DataFrame) -> DataFrame:

@@ -85,10 +85,11 @@ def used_lines(versions: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: ``doc_id, path, [collection,] file_id, byte_offset, line``.
     """
     keep = [c for c in ("doc_id", "path", "collection") if c in versions.columns]
-    joined = lines.select("file_id", "byte_offset", "line").join(
-        versions.select("file_id", *keep), "file_id"
-    )
-    return joined.dropDuplicates(["file_id", "byte_offset"]).select(
+    # Copies are dropped first, on (file_id, byte_offset), which spreads even a single
+    # huge file evenly. The join on file_id then has no partitioning to preserve, so
+    # AQE may broadcast a small version list or split a skewed file's partition.
+    unique = lines.select("file_id", "byte_offset", "line").dropDuplicates(["file_id", "byte_offset"])
+    return unique.join(versions.select("file_id", *keep), "file_id").select(
         *keep, "file_id", "byte_offset", "line"
     )
 
