@@ -27,6 +27,7 @@ from termgrove.plans import growth, incremental, jobs
 from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.session import fresh_work_path
 from termgrove.sources import feed
+from termgrove.sources.postings_text import read_hits, read_postings
 from termgrove.sources.tables import corpus_feed, read_table, spread_rows
 
 # Default parameters of the parameterised queries.
@@ -451,3 +452,65 @@ def relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths = stats.document_lengths(idx.documents, idx.lines.select("doc_id"), idx.counts)
     features = learning.relevance_features(idx.tfidf, read_table(spark, tables_dir, "judgments"), lengths)
     return learning.relevance_classifier(features)
+
+
+# --- jobs run end to end ---------------------------------------------------------------
+# Each writes to a fresh folder under the session's checkpoint folder and returns the
+# result as read back from what it wrote.
+
+
+def run_doc_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts exported as text postings and read back."""
+    out = fresh_work_path(spark, "counts")
+    jobs.doc_word_count_job(spark, tables_dir, out)
+    back = read_postings(spark, out)
+    return back.select("term", "doc_id", F.col("weight").cast("long").alias("term_count"))
+
+
+def run_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term frequencies exported as text postings and read back."""
+    out = fresh_work_path(spark, "tf")
+    jobs.term_frequency_job(spark, tables_dir, out)
+    return read_postings(spark, out).select("term", "doc_id", F.col("weight").alias("tf"))
+
+
+def run_tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weights exported as text postings (via an intermediate TF table) and read back."""
+    work = fresh_work_path(spark, "tfidf")
+    jobs.tfidf_job(spark, tables_dir, f"{work}/intermediate", f"{work}/out")
+    return read_postings(spark, f"{work}/out").select("term", "doc_id", F.col("weight").alias("tfidf"))
+
+
+def run_index_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index, as read back from its committed version."""
+    return jobs.index_build_job(spark, tables_dir, fresh_work_path(spark, "index")).postings
+
+
+def run_search_job(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """The default query run against a freshly stored index, hits read back from the export."""
+    work = fresh_work_path(spark, "search")
+    jobs.index_build_job(spark, tables_dir, f"{work}/index")
+    jobs.search_job(spark, f"{work}/index", f"{work}/hits", query)
+    return read_hits(spark, f"{work}/hits")
+
+
+def run_batch_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged query scored against a freshly stored index in one run."""
+    work = fresh_work_path(spark, "batch")
+    jobs.index_build_job(spark, tables_dir, f"{work}/index")
+    return jobs.batch_search_job(spark, f"{work}/index", tables_dir, f"{work}/hits")
+
+
+def run_corpus_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents table as written by the ingest job (with its line quarantine)."""
+    return jobs.corpus_ingest_job(spark, tables_dir, fresh_work_path(spark, "ingest"))
+
+
+def run_query_log_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged query log rows as written to the quarantine table."""
+    return jobs.query_log_validation_job(spark, tables_dir, fresh_work_path(spark, "log-quarantine"))
+
+
+def run_merged_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged current and legacy index as written, ordered by term."""
+    return jobs.merged_index_job(spark, tables_dir, fresh_work_path(spark, "merged"))

@@ -27,8 +27,8 @@ from termgrove.operators import search as search_ops
 from termgrove.operators.query_log import flagged_rows
 from termgrove.operators.weights import term_frequency, weighted_postings
 from termgrove.plans.corpus_index import CorpusIndex
-from termgrove.plans.incremental import updated_postings
-from termgrove.plans.index_store import StoredIndex, load_index, save_index, version_tag
+from termgrove.plans.incremental import document_counts, file_counts, updated_file_counts, updated_postings
+from termgrove.plans.index_store import StoredIndex, load_index, save_index, version_dir, version_tag
 from termgrove.sources import feed
 from termgrove.sources.postings_text import parse_posting_lines, read_postings, write_hits, write_postings
 from termgrove.sources.tables import corpus_feed, read_table
@@ -66,7 +66,12 @@ def index_build_job(spark: SparkSession, input_dir: str, index_root: str, as_of:
     """Build and store the index of the corpus (as of a feed time, or all of the feed)."""
     idx = CorpusIndex.from_tables(spark, input_dir, as_of)
     version = version_tag(as_of) if as_of else "99999999999999"
-    save_index(idx.postings, idx.n_docs, idx.documents, index_root, version)
+    # Per-file counts are written first; document counts are summed from the written
+    # table, so the corpus is tokenized once and later updates can re-read single files.
+    counts_path = f"{version_dir(index_root, version)}/file_counts"
+    file_counts(idx.versions, idx.raw_lines).write.mode("overwrite").parquet(counts_path)
+    postings = weighted_postings(document_counts(spark.read.parquet(counts_path)), idx.n_docs)
+    save_index(postings, idx.n_docs, idx.documents, index_root, version)
     return load_index(spark, index_root, version)
 
 
@@ -93,14 +98,17 @@ def incremental_index_update(
 ) -> StoredIndex:
     """Bring the stored index as of ``from_time`` to ``to_time`` and commit it as a new version.
 
-    Only documents whose versions changed in between are tokenized again. The new
+    Only files whose versions changed in between are tokenized again. The new
     version becomes visible when its commit marker is written; rerunning after a stop
     rewrites the same version with the same content.
     """
     files, lines = corpus_feed(spark, input_dir)
     old = load_index(spark, index_root, version_tag(from_time))
-    postings, n_docs, documents = updated_postings(old.postings, files, lines, from_time, to_time)
+    new_counts, affected, versions = updated_file_counts(old.file_counts, files, lines, from_time, to_time)
     version = version_tag(to_time)
+    counts_path = f"{version_dir(index_root, version)}/file_counts"
+    new_counts.write.mode("overwrite").parquet(counts_path)
+    postings, n_docs, documents = updated_postings(old.postings, spark.read.parquet(counts_path), affected, versions)
     save_index(postings, n_docs, documents, index_root, version)
     return load_index(spark, index_root, version)
 
