@@ -23,9 +23,8 @@ KEY_SEPARATOR = "#####"
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Split a line at its last TAB, and a key at its last separator (greedy prefixes).
+# Split a hits line at its last TAB (greedy prefix).
 _LINE_PATTERN = r"(?s)^(.*)\t([^\t]*)$"
-_KEY_PATTERN = r"(?s)^(.*)#####(.*)$"
 
 
 def posting_key(term: Column, doc_id: Column) -> Column:
@@ -82,31 +81,47 @@ def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse raw posting lines; adds ``term, doc_id, weight, valid`` and ``reason``.
 
     Invalid lines keep their row with null ``term, doc_id, weight``, ``valid`` false
-    and the first failing check in ``reason`` (null for valid lines).
+    and the first failing check in ``reason`` (null for valid lines). The line is cut
+    at its last TAB and the key at its last separator with plain string functions
+    (``substring_index`` and lengths), so parsing is linear and fully code-generated.
     """
     line = F.col(line_col)
-    has_tab = line.contains("\t")
-    key = F.regexp_extract(line, _LINE_PATTERN, 1)
-    raw_weight = F.regexp_replace(F.regexp_extract(line, _LINE_PATTERN, 2), "\r$", "")
-    term = F.regexp_extract(key, _KEY_PATTERN, 1)
-    doc_id = F.regexp_extract(key, _KEY_PATTERN, 2)
-    number = F.when(raw_weight.rlike(DECIMAL_PATTERN), raw_weight.cast("double"))
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    has_tab = F.instr(line, "\t") > 0
+    tail = F.substring_index(line, "\t", -1)
+    key = F.substring(line, F.lit(1), F.length(line) - F.length(tail) - F.lit(1))
+    raw_weight = F.regexp_replace(tail, "\r$", "")
+    parts = lines.select(
+        "*",
+        has_tab.alias("_has_tab"),
+        key.alias("_key"),
+        raw_weight.alias("_raw_weight"),
+    ).select(
+        "*",
+        F.substring_index("_key", KEY_SEPARATOR, -1).alias("_doc"),
+        F.when(F.col("_raw_weight").rlike(DECIMAL_PATTERN), F.col("_raw_weight").cast("double")).alias("_num"),
+    ).select(
+        "*",
+        F.substring(
+            F.col("_key"), F.lit(1), F.length("_key") - F.length("_doc") - F.lit(len(KEY_SEPARATOR))
+        ).alias("_term"),
+    )
+    num = F.col("_num")
+    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     reason = (
-        F.when(line.isNull() | ~has_tab, F.lit("no_tab"))
+        F.when(F.col(line_col).isNull() | ~F.col("_has_tab"), F.lit("no_tab"))
         .when(~finite, F.lit("bad_weight"))
-        .when(~key.contains(KEY_SEPARATOR), F.lit("no_separator"))
-        .when(term == "", F.lit("empty_term"))
-        .when(doc_id == "", F.lit("empty_doc_id"))
-        .when(doc_id.contains("\t"), F.lit("tab_in_doc_id"))
+        .when(~F.col("_key").contains(KEY_SEPARATOR), F.lit("no_separator"))
+        .when(F.col("_term") == "", F.lit("empty_term"))
+        .when(F.col("_doc") == "", F.lit("empty_doc_id"))
+        .when(F.col("_doc").contains("\t"), F.lit("tab_in_doc_id"))
     )
-    parsed = lines.withColumn("reason", reason)
+    checked = parts.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    return parsed.select(
+    return checked.select(
         *lines.columns,
-        F.when(valid, term).alias("term"),
-        F.when(valid, doc_id).alias("doc_id"),
-        F.when(valid, number).alias("weight"),
+        F.when(valid, F.col("_term")).alias("term"),
+        F.when(valid, F.col("_doc")).alias("doc_id"),
+        F.when(valid, num).alias("weight"),
         valid.alias("valid"),
         "reason",
     )
@@ -115,15 +130,15 @@ def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_postings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text posting files written by :func:`write_postings`: ``(term, doc_id, weight)``.
 
-    Raises ``ValueError`` on the first malformed line, since a written export must be
-    fully readable.
+    A written export must be fully readable, so a malformed line fails the query that
+    reads it (``raise_error``), in the same single pass over the files.
     """
     raw = spark.read.text(paths if isinstance(paths, list) else [paths]).withColumnRenamed("value", "line")
     parsed = parse_posting_lines(raw)
-    bad = parsed.filter(~F.col("valid")).select("line", "reason").limit(1).collect()
-    if bad:
-        raise ValueError(f"malformed posting line ({bad[0]['reason']}): {bad[0]['line']!r}")
-    return parsed.select("term", "doc_id", "weight")
+    guard = F.when(
+        ~F.col("valid"), F.raise_error(F.concat(F.lit("malformed posting line: "), F.col("line")))
+    )
+    return parsed.select("term", "doc_id", F.coalesce(guard.cast("double"), F.col("weight")).alias("weight"))
 
 
 def read_hits(spark: SparkSession, paths: str | list[str]) -> DataFrame:
