@@ -46,7 +46,7 @@ LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 # ASCII white space that separates query words: space, TAB, LF, VT, FF, CR.
 QUERY_SPLIT_PATTERN = r"[ \t\n\x0B\f\r]+"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def fold_case(text: Column) -> Column:
@@ -61,7 +61,7 @@ def fold_case(text: Column) -> Column:
 
 def drop_leading_bom(line: Column) -> Column:
     """Remove one byte-order mark at the start of a line."""
-    return F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substring(line, 2, 1 << 30)).otherwise(line)
 
 
 def line_pieces(line: Column) -> Column:

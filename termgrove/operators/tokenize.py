@@ -34,5 +34,10 @@ def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def tokenize_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token table ``(id_col, term)`` of a document table."""
-    return tokenize_lines(document_lines(documents, id_col, text_col), id_col, "line")
+    """Token table ``(id_col, term)`` of a document table.
+
+    Lines of a whole text are already cut at every kind of line break, so each line
+    is tokenized as one piece.
+    """
+    lines = document_lines(documents, id_col, text_col)
+    return lines.select(F.col(id_col), F.explode(piece_terms(drop_leading_bom(F.col("line")))).alias("term"))
