@@ -379,7 +379,7 @@ def judgment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unjudged_top_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first twenty unjudged hits of each topic, for the next judging round."""
+    """The first twenty unjudged hits of each topic, to be judged next."""
     return evaluation.unjudged_top_hits(*_judged(spark, tables_dir), 20)
 
 
