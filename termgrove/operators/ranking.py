@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgrove.session import cut_lineage
+
 
 def global_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add the 1-based position of each row within its group in the given total order.
@@ -30,7 +32,7 @@ def global_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     # below read the same rows, also after a lost executor.
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     per_part = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
     )
@@ -63,7 +65,7 @@ def running_sum(
     ordered = df.orderBy(*[F.col(c).asc() for c in group_cols], *order_cols)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     per_part = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_s"), F.min("_row").alias("_first_row")
     )
