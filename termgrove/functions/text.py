@@ -56,7 +56,9 @@ def fold_case(text: Column) -> Column:
     sigma into the final form and dotted capital I into two characters. Mapping
     those two letters first makes the result the simple, context-free mapping.
     """
-    return F.lower(F.translate(text, "Σİ", "σi"))
+    # Capital sigma to small sigma, dotted capital I to i; then Spark's lower.
+    without_context = F.replace(F.replace(text, F.lit("\u03a3"), F.lit("\u03c3")), F.lit("\u0130"), F.lit("i"))
+    return F.lower(without_context)
 
 
 def drop_leading_bom(line: Column) -> Column:
