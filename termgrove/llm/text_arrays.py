@@ -21,7 +21,7 @@ BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _WORD = (1 << 64) - 1
 _BASE = 0xD1342543DE82EF95

@@ -28,7 +28,7 @@ from termgrove.session import fresh_work_path
 from termgrove.sources.tables import read_table
 
 END_ID = 2
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 SLOTS_PER_KEY = 2
 
 _SHARDS = (

@@ -16,8 +16,8 @@ import numpy as np
 
 from termgrove.llm.text_arrays import RunningHash, mix64
 
-MEMO_CODES = 1 << 24
-MEMO_PIECES = 1 << 21
+MEMO_CODES = 1 << 23
+MEMO_PIECES = 1 << 20
 
 LETTER, NUMBER, SPACE, OTHER, UNSETTLED = range(5)
 
