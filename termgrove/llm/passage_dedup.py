@@ -117,6 +117,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each open stretch."""
     for batch in batches:
+        batch = batch.filter(batch.column("stretches").is_valid())
         anchors, places, texts = [], [], []
         rows = []
         for row, (text, stretches) in enumerate(zip(batch.column("text").to_pylist(), batch.column("stretches").to_pylist())):
@@ -180,7 +181,8 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     ordered = tuples.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "place")
     found = cut_lineage(ordered.mapInArrow(_compare, "anchor long, doc_id long, place long, open boolean"))
     undecided = found.where("open").groupBy("doc_id", variant()).agg(F.collect_list(F.struct("anchor", "place")).alias("stretches"))
-    passages = texts.join(undecided, ["doc_id", "variant"]).mapInArrow(_passages, "anchor long, doc_id long, place long, bytes binary")
+    # A left join, like the one that cuts the texts, so that Spark shuffles the texts once for both.
+    passages = texts.join(undecided, ["doc_id", "variant"], "left").mapInArrow(_passages, "anchor long, doc_id long, place long, bytes binary")
     inner = passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place").mapInArrow(_repeated_passages, "doc_id long, place long")
     runs = found.where("NOT open").select("doc_id", "place").unionByName(inner)
     return runs.groupBy("doc_id", variant()).agg(F.collect_list("place").alias("places"))

@@ -159,6 +159,35 @@ def _piece_model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
+def _encode(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    pieces = _piece_model(model)
+    for batch in sized_slices(batches, "text"):
+        ids, ends = pieces.encode(batch.column("text"))
+        sizes = np.diff(text_bytes(batch.column("text"))[1])
+        limits = pa.array(np.concatenate(([0], np.cumsum([len(own) + 1 for own in ids]))), pa.int32())
+        all_ids = np.concatenate([x for own in ids for x in (own, [pieces.end_id])]).astype(np.int32)
+        all_ends = np.concatenate([x for own, size in zip(ends, sizes) for x in (own, [size])]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(limits, pa.array(values)) for values in (all_ids, all_ends)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], names=["doc_id", "ids", "piece_ends"])
+
+
+def _digest(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    pieces = _piece_model(model)
+    for batch in batches:
+        sizes, ids_sums, text_sums = [], [], []
+        for own in batch.column("ids"):
+            ids = own.values.to_numpy(zero_copy_only=False).tolist()
+            sizes.append(len(ids))
+            ids_sums.append(hashlib.sha256(" ".join(map(pieces.names.__getitem__, ids)).encode()).hexdigest())
+            text_sums.append(hashlib.sha256(pieces.library.decode(ids).encode()).hexdigest())
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids_sums, pa.string()), pa.array(text_sums, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, ids, piece_ends)``, one row per row of ``docs``.
 
@@ -166,45 +195,19 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     ``piece_ends[k - 1]`` (0 for the first) to ``piece_ends[k]`` of the text; the end id
     has none. Null and empty texts are the end id alone. ``model`` is a model file's content.
     """
+    return _rows(docs).mapInArrow(lambda batches: _encode(batches, model), "doc_id long, ids array<int>, piece_ends array<int>")
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_model(model)
-        for batch in sized_slices(batches, "text"):
-            ids, ends = pieces.encode(batch.column("text"))
-            sizes = np.diff(text_bytes(batch.column("text"))[1])
-            limits = pa.array(np.concatenate(([0], np.cumsum([len(own) + 1 for own in ids]))), pa.int32())
-            all_ids = np.concatenate([x for own in ids for x in (own, [pieces.end_id])]).astype(np.int32)
-            all_ends = np.concatenate([x for own, size in zip(ends, sizes) for x in (own, [size])]).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(limits, pa.array(values)) for values in (all_ids, all_ends)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], names=["doc_id", "ids", "piece_ends"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>, piece_ends array<int>")
 
-
-def decoded_digests(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of encoded documents.
+def encoded_digests(docs: DataFrame, model: bytes) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of documents encoded as above and decoded again.
 
     The first digest is of the decimal ids with one space between, the second of the
-    text that the library decodes from them, in UTF-8.
+    text that the library decodes from them, in UTF-8. Ids never leave the worker.
     """
-
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_model(model)
-        for batch in batches:
-            sizes, ids_sums, text_sums = [], [], []
-            for own in batch.column("ids"):
-                ids = own.values.to_numpy(zero_copy_only=False).tolist()
-                sizes.append(len(ids))
-                ids_sums.append(hashlib.sha256(" ".join(map(pieces.names.__getitem__, ids)).encode()).hexdigest())
-                text_sums.append(hashlib.sha256(pieces.library.decode(ids).encode()).hexdigest())
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids_sums, pa.string()), pa.array(text_sums, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _rows(docs).mapInArrow(lambda batches: _digest(_encode(batches, model), model), schema)
 
 
 def documents_sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents of a tables folder, decode them again and report both as digests."""
-    model = model_file(tokenizer_dir)
-    return decoded_digests(encode_documents(read_table(spark, tables_dir, "documents"), model), model)
+    return encoded_digests(read_table(spark, tables_dir, "documents"), model_file(tokenizer_dir))

@@ -33,7 +33,7 @@ THRESHOLD = 0.7
 TRAINING_ROWS = 12_000
 MAX_WEIGHTS = 20_000
 MIN_EVIDENCE = 30.0
-MEMO_WORDS = 1 << 21
+MEMO_WORDS = 1 << 19
 
 #: Signs and the letters that they stand in for.
 LOOK_ALIKES = {
