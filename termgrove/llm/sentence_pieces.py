@@ -92,7 +92,7 @@ class PieceModel:
             and not any(p.type == _USER_DEFINED for p in pieces)
             and not any(MARK in p.lstrip(MARK) or "\n" in p for p in joined)
         )
-        self.memo = CodeMemo(self._piece_ids)
+        self.memo = CodeMemo(self._piece_ids, max_pieces=1 << 18)
         self.lead = len(self.library.encode("\n")) if self.can_cut else 0
 
     def _piece_ids(self, pieces: list[str]) -> list[list[int]]:

@@ -33,7 +33,7 @@ THRESHOLD = 0.7
 TRAINING_ROWS = 12_000
 MAX_WEIGHTS = 20_000
 MIN_EVIDENCE = 30.0
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 18
 
 #: Signs and the letters that they stand in for.
 LOOK_ALIKES = {
@@ -189,7 +189,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, found, rows = pickle.loads(content).letters, {0: Counter(), 1: Counter()}, Counter()
-        plain = functools.lru_cache(maxsize=1 << 18)(lambda word: tuple(word_features(plain_word(word, letters))))
+        plain = functools.lru_cache(maxsize=1 << 15)(lambda word: tuple(word_features(plain_word(word, letters))))
         for batch in batches:
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
                 rows[toxic] += 1

@@ -121,8 +121,8 @@ def byte_level_cuts(pieces: TextPieces) -> np.ndarray:
 class CodeMemo:
     """Codes of every distinct piece met so far, in one flat array."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_pieces: int = MEMO_PIECES):
+        self.encode, self.max_pieces = encode, max_pieces
         self._clear()
 
     def _clear(self) -> None:
@@ -145,7 +145,7 @@ class CodeMemo:
 
     def codes_of(self, pieces: TextPieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(codes, sizes, text_ends)``: all codes in order, how many each piece has, where texts end."""
-        if len(self.places) > MEMO_PIECES or self.ends[len(self.places)] > MEMO_CODES:
+        if len(self.places) > self.max_pieces or self.ends[len(self.places)] > MEMO_CODES:
             self._clear()
         distinct, first, which = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
         keys = distinct.tolist()
