@@ -7,4 +7,4 @@ hist AS (
          max(floor((epoch_us(arrived_at) - epoch_us(modified_at)) / 1000000))::BIGINT AS max_lag_seconds
   FROM corpus_files GROUP BY path
 )
-SELECT h.*, (c.path IS NOT NULL) AS live FROM hist h LEFT JOIN cur c USING (path)
+SELECT h.*, (c.path IS NOT NULL) AS live FROM hist h LEFT JOIN (SELECT path FROM latest WHERE change_type <> 'delete') c USING (path)

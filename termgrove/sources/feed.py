@@ -85,13 +85,12 @@ def used_lines(versions: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: ``doc_id, path, [collection,] file_id, byte_offset, line``.
     """
     keep = [c for c in ("doc_id", "path", "collection") if c in versions.columns]
-    # Copies are dropped first, on (file_id, byte_offset), which spreads even a single
-    # huge file evenly. The join on file_id then has no partitioning to preserve, so
-    # AQE may broadcast a small version list or split a skewed file's partition.
-    unique = lines.select("file_id", "byte_offset", "line").dropDuplicates(["file_id", "byte_offset"])
-    return unique.join(versions.select("file_id", *keep), "file_id").select(
-        *keep, "file_id", "byte_offset", "line"
-    )
+    # Lines of other versions go before any text is dealt out to drop copies. Dealing by
+    # (file_id, byte_offset) spreads even a single huge file evenly, and lets AQE
+    # broadcast a small version list or split a skewed file in the join.
+    wanted = lines.select("file_id", "byte_offset", "line").join(versions.select("file_id", *keep), "file_id")
+    unique = wanted.repartition("file_id", "byte_offset").dropDuplicates(["file_id", "byte_offset"])
+    return unique.select(*keep, "file_id", "byte_offset", "line")
 
 
 def corpus_lines_of(files: DataFrame, lines: DataFrame, as_of: Column | str | None = None) -> DataFrame:
@@ -201,6 +200,8 @@ def documents_table(versions: DataFrame, lines: DataFrame) -> DataFrame:
 def version_history(files: DataFrame) -> DataFrame:
     """Per path: versions, deletes, first/last change, largest report lag, liveness.
 
+    A path is live unless its latest change is a delete; hidden and nested paths can be.
+
     Columns: ``path, n_versions, n_deletes, first_change, last_change,
     max_lag_seconds, live``.
     """
@@ -213,7 +214,7 @@ def version_history(files: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_change"),
         F.max(lag_micros).alias("max_lag_micros"),
     )
-    live = current_versions(files).select("path", F.lit(True).alias("live"))
+    live = latest_versions(files).where("change_type <> 'delete'").select("path", F.lit(True).alias("live"))
     return history.join(live, "path", "left").select(
         "path",
         "n_versions",

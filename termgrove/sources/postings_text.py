@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "#####"
 
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Split a hits line at its last TAB (greedy prefix).
 _LINE_PATTERN = r"(?s)^(.*)\t([^\t]*)$"
@@ -89,7 +89,7 @@ def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     has_tab = F.instr(line, "\t") > 0
     tail = F.substring_index(line, "\t", -1)
     key = F.substring(line, F.lit(1), F.length(line) - F.length(tail) - F.lit(1))
-    raw_weight = F.regexp_replace(tail, "\r$", "")
+    raw_weight = F.when(tail.endswith("\r"), F.substring(tail, F.lit(1), F.length(tail) - F.lit(1))).otherwise(tail)
     parts = lines.select(
         "*",
         has_tab.alias("_has_tab"),
@@ -98,7 +98,7 @@ def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).select(
         "*",
         F.substring_index("_key", KEY_SEPARATOR, -1).alias("_doc"),
-        F.when(F.col("_raw_weight").rlike(DECIMAL_PATTERN), F.col("_raw_weight").cast("double")).alias("_num"),
+        F.when(F.col("_raw_weight").rlike(DECIMAL_PATTERN), F.col("_raw_weight").try_cast("double")).alias("_num"),
     ).select(
         "*",
         F.substring(

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,6 +24,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """Read a Parquet folder, or None if nothing was written there yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def corpus_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The file change feed and the raw lines: ``(corpus_files, corpus_lines)``."""
     return read_table(spark, tables_dir, "corpus_files"), read_table(spark, tables_dir, "corpus_lines")

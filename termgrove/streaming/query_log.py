@@ -1,9 +1,8 @@
 """Query-log streams: scoring logged queries as they arrive, and log-derived reports.
 
-The log is read as a stream in ``logged_at`` order. Copies of a logged row are
-identical (same ``query_id`` and ``logged_at``), so Spark's
-``dropDuplicatesWithinWatermark`` on ``query_id`` removes them with state that the
-watermark bounds; the state lives in the stream's checkpoint.
+Copies of a logged row are identical (same ``query_id`` and ``logged_at``). Each
+micro-batch is compared with the stored rows of its own log times, so copies go and no
+row is lost for being late.
 
 * :class:`QueryScorer` scores each micro-batch against a fixed stored index and
   appends the hits of that batch (its own folder, committed last), so a restart
@@ -16,6 +15,7 @@ watermark bounds; the state lives in the stream's checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -32,6 +32,7 @@ LOG_SCHEMA = StructType(
         StructField("query", StringType()),
     ]
 )
+SCORED_SCHEMA = StructType([StructField("query_id", LongType()), StructField("logged_at", TimestampType())])
 HITS_SCHEMA = StructType(
     [StructField("query_id", LongType()), StructField("doc_id", StringType()), StructField("score", DoubleType())]
 )
@@ -42,9 +43,14 @@ def log_stream(spark: SparkSession, log_dir: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(log_dir)
 
 
-def without_copies(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated log rows (same ``query_id``) seen within ``delay`` of log time."""
-    return stream.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["query_id"])
+def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of a batch whose ``query_id`` isn't stored yet, each once, however late they are.
+
+    Copies carry the same ``logged_at``, so only stored rows within the batch's log times are compared.
+    """
+    times = batch.agg(F.min("logged_at").alias("low"), F.max("logged_at").alias("high")).first()
+    near = stored.where(F.col("logged_at").between(F.lit(times["low"]), F.lit(times["high"])))
+    return batch.dropDuplicates(["query_id"]).join(near.select("query_id"), "query_id", "left_anti")
 
 
 class QueryScorer:
@@ -55,8 +61,9 @@ class QueryScorer:
         self.store = BatchStore(index.sparkSession, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hits = batch_search(self.index, batch.select("query_id", "query"))
-        self.store.write("hits", hits, batch_id)
+        fresh = new_rows(batch, self.store.read("scored", SCORED_SCHEMA, before=batch_id))
+        self.store.write("scored", fresh.select("query_id", "logged_at"), batch_id)
+        self.store.write("hits", batch_search(self.index, fresh.select("query_id", "query")), batch_id)
         self.store.commit(batch_id)
 
     def hits(self) -> DataFrame:
@@ -71,12 +78,13 @@ class LogAccumulator:
         self.store = BatchStore(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write("rows", batch.select(*[f.name for f in LOG_SCHEMA.fields]), batch_id)
+        fresh = new_rows(batch, self.store.read("rows", LOG_SCHEMA, before=batch_id))
+        self.store.write("rows", fresh.select(*[f.name for f in LOG_SCHEMA.fields]), batch_id)
         self.store.commit(batch_id)
 
     def rows(self) -> DataFrame:
         """Committed log rows, one per query id."""
-        return self.store.read("rows", LOG_SCHEMA).drop("batch_id").dropDuplicates(["query_id"])
+        return self.store.read("rows", LOG_SCHEMA).drop("batch_id")
 
     def volume_windows(self, minutes: int = 10) -> DataFrame:
         return query_log.query_volume_windows(self.rows(), minutes)

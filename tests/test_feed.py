@@ -104,4 +104,4 @@ def test_version_history(tables):
     x = h["/corpus/a/x.txt"]
     assert (x.n_versions, x.n_deletes, x.max_lag_seconds, x.live) == (3, 0, 27 * 3600, True)
     assert h["/corpus/a/gone.txt"].live is False and h["/corpus/a/gone.txt"].n_deletes == 1
-    assert h["/corpus/a/_SUCCESS"].live is False
+    assert h["/corpus/a/_SUCCESS"].live is True

@@ -61,6 +61,9 @@ LEGACY = [
     ("x#####d\textra\t1.0", None),
     ("x#####d\t1e999", None),
     ("x#####d\t.5", None),
+    ("x#####d\t1.5\r\r", None),
+    ("x#####d\t1.5\x85", None),
+    ("x#####d\t1.5\u2028", None),
 ]
 
 
