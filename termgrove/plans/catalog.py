@@ -28,7 +28,7 @@ from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.session import fresh_work_path
 from termgrove.sources import feed
 from termgrove.sources.postings_text import read_hits, read_postings
-from termgrove.sources.tables import corpus_feed, read_table, spread_rows
+from termgrove.sources.tables import corpus_feed, read_table
 
 # Default parameters of the parameterised queries.
 DEFAULT_QUERY = "Groul  thaigadöty groul koudovoob, Saigekrease"
@@ -153,7 +153,7 @@ def logged_query_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_rows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
 
 
 def _documents_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def incremental_index_update(
     """The index as of ``t2``, reached from a stored index as of ``t1`` by applying changes only."""
     root = fresh_work_path(spark, "index")
     jobs.index_build_job(spark, tables_dir, root, t1)
-    return jobs.incremental_index_update(spark, tables_dir, root, t1, t2).postings
+    return jobs.incremental_index_update(spark, tables_dir, root, t2).postings
 
 
 def index_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,13 +437,13 @@ def similar_documents(spark: SparkSession, tables_dir: str, threshold: float = 0
 def kmeans_document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Documents clustered by their normalised TF-IDF vectors."""
     idx = CorpusIndex.from_tables(spark, tables_dir)
-    return learning.kmeans_clusters(idx.postings, idx.n_docs, k)
+    return learning.kmeans_clusters(idx.tfidf, k)
 
 
 def latent_topics(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """A few latent topics of the term-by-document matrix, with their top terms."""
     idx = CorpusIndex.from_tables(spark, tables_dir)
-    return learning.latent_topics(idx.postings, idx.n_docs, k)
+    return learning.latent_topics(idx.tfidf, k)
 
 
 def relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """From the file feed to postings: the shared front half of every index job.
 
 ``CorpusIndex`` bundles the DataFrames derived from one feed (optionally as of a
-feed time). Each attribute is a lazy DataFrame; nothing runs until an action. The
-plans it produces:
+feed time). Each attribute is a lazy DataFrame, but for ``postings``, which saves the
+counts when it is first asked for. The plans it produces:
 
 * ``versions``: the current visible file versions (aggregate over the feed, one row
   per path);
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from termgrove.operators.tokenize import tokenize_lines
 from termgrove.operators.weights import corpus_size, doc_word_count, weighted_postings
+from termgrove.session import cut_lineage
 from termgrove.sources.feed import corpus_documents, current_versions, used_lines
 from termgrove.sources.tables import corpus_feed
 
@@ -66,7 +67,9 @@ class CorpusIndex:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return weighted_postings(self.counts, self.n_docs)
+        # Weights need the counts twice and searches need the weights more often still:
+        # saved once, the counts spare the corpus from being tokenized each time.
+        return weighted_postings(cut_lineage(self.counts), self.n_docs)
 
     @cached_property
     def tfidf(self) -> DataFrame:

@@ -28,7 +28,7 @@ from termgrove.operators.query_log import flagged_rows
 from termgrove.operators.weights import term_frequency, weighted_postings
 from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.plans.incremental import document_counts, file_counts, updated_file_counts, updated_postings
-from termgrove.plans.index_store import StoredIndex, load_index, save_index, version_dir, version_tag
+from termgrove.plans.index_store import StoredIndex, load_index, new_run, run_path, save_index
 from termgrove.sources import feed
 from termgrove.sources.postings_text import parse_posting_lines, read_postings, write_hits, write_postings
 from termgrove.sources.tables import corpus_feed, read_table
@@ -65,14 +65,17 @@ def tfidf_job(spark: SparkSession, input_dir: str, intermediate_path: str, outpu
 def index_build_job(spark: SparkSession, input_dir: str, index_root: str, as_of: str | None = None) -> StoredIndex:
     """Build and store the index of the corpus (as of a feed time, or all of the feed)."""
     idx = CorpusIndex.from_tables(spark, input_dir, as_of)
-    version = version_tag(as_of) if as_of else "99999999999999"
+    # Taken before the feed is read: an update from here then counts no change as known
+    # that arrived while the build ran.
+    feed_time = as_of or feed.latest_arrival(idx.files)
     # Per-file counts are written first; document counts are summed from the written
     # table, so the corpus is tokenized once and later updates can re-read single files.
-    counts_path = f"{version_dir(index_root, version)}/file_counts"
-    file_counts(idx.versions, idx.raw_lines).write.mode("overwrite").parquet(counts_path)
+    run = new_run()
+    counts_path = run_path(index_root, run, "file_counts")
+    file_counts(idx.versions, idx.raw_lines).write.parquet(counts_path)
     postings = weighted_postings(document_counts(spark.read.parquet(counts_path)), idx.n_docs)
-    save_index(postings, idx.n_docs, idx.documents, index_root, version)
-    return load_index(spark, index_root, version)
+    save_index(postings, idx.n_docs, idx.documents, index_root, run, feed_time)
+    return load_index(spark, index_root)
 
 
 def search_job(spark: SparkSession, index_root: str, output_path: str, query: str) -> DataFrame:
@@ -93,24 +96,22 @@ def batch_search_job(spark: SparkSession, index_root: str, queries_dir: str, out
     return spark.read.parquet(output_path)
 
 
-def incremental_index_update(
-    spark: SparkSession, input_dir: str, index_root: str, from_time: str, to_time: str
-) -> StoredIndex:
-    """Bring the stored index as of ``from_time`` to ``to_time`` and commit it as a new version.
+def incremental_index_update(spark: SparkSession, input_dir: str, index_root: str, to_time: str) -> StoredIndex:
+    """Bring the stored index, however it was built, to the feed time ``to_time``.
 
-    Only files whose versions changed in between are tokenized again. The new
-    version becomes visible when its commit marker is written; rerunning after a stop
-    rewrites the same version with the same content.
+    Only files whose versions changed since the stored index's own feed time are
+    tokenized again. Readers keep the old index until the new one is complete; a rerun
+    after a stop starts from the old index again and gives the same result.
     """
     files, lines = corpus_feed(spark, input_dir)
-    old = load_index(spark, index_root, version_tag(from_time))
-    new_counts, affected, versions = updated_file_counts(old.file_counts, files, lines, from_time, to_time)
-    version = version_tag(to_time)
-    counts_path = f"{version_dir(index_root, version)}/file_counts"
-    new_counts.write.mode("overwrite").parquet(counts_path)
+    old = load_index(spark, index_root)
+    new_counts, affected, versions = updated_file_counts(old.file_counts, files, lines, old.feed_time, to_time)
+    run = new_run()
+    counts_path = run_path(index_root, run, "file_counts")
+    new_counts.write.parquet(counts_path)
     postings, n_docs, documents = updated_postings(old.postings, spark.read.parquet(counts_path), affected, versions)
-    save_index(postings, n_docs, documents, index_root, version)
-    return load_index(spark, index_root, version)
+    save_index(postings, n_docs, documents, index_root, run, to_time)
+    return load_index(spark, index_root)
 
 
 def corpus_ingest_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def latest_versions(files: DataFrame) -> DataFrame:
     )
 
 
+def latest_arrival(files: DataFrame) -> str:
+    """The time of the feed's last report, as text; the epoch for an empty feed."""
+    last = F.date_format(F.max("arrived_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return files.agg(last.alias("last")).first()["last"] or "1970-01-01T00:00:00Z"
+
+
 def current_versions(files: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """Visible paths with a current (non-delete) version as of a feed time.
 

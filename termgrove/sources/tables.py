@@ -37,17 +37,3 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | str) ->
 def corpus_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The file change feed and the raw lines: ``(corpus_files, corpus_lines)``."""
     return read_table(spark, tables_dir, "corpus_files"), read_table(spark, tables_dir, "corpus_lines")
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; a round-robin
-    repartition lets every core tokenize. Scans that already have enough partitions
-    (any large table) are returned unchanged, so big inputs are never reshuffled.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

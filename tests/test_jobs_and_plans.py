@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from termgrove.operators.search import search
 from termgrove.plans import catalog, jobs
-from termgrove.plans.index_store import committed_versions, load_index
+from termgrove.plans.index_store import load_index
 from termgrove.sources.postings_text import read_postings
 
 
@@ -51,13 +51,42 @@ def test_incremental_update_equals_rebuild_and_reruns_identically(spark, small_t
     root = str(tmp_path / "index")
     t1, t2 = catalog.UPDATE_FROM_TIME, catalog.UPDATE_TO_TIME
     jobs.index_build_job(spark, small_tables, root, t1)
-    first = jobs.incremental_index_update(spark, small_tables, root, t1, t2)
+    first = jobs.incremental_index_update(spark, small_tables, root, t2)
     rows = sorted((r.term, r.doc_id, r.term_count, r.doc_freq, round(r.tfidf, 9)) for r in first.postings.collect())
-    again = jobs.incremental_index_update(spark, small_tables, root, t1, t2)
+    again = jobs.incremental_index_update(spark, small_tables, root, t2)
     assert sorted((r.term, r.doc_id, r.term_count, r.doc_freq, round(r.tfidf, 9)) for r in again.postings.collect()) == rows
     rebuilt = jobs.index_build_job(spark, small_tables, str(tmp_path / "rebuilt"), t2)
     assert sorted((r.term, r.doc_id, r.term_count, r.doc_freq, round(r.tfidf, 9)) for r in rebuilt.postings.collect()) == rows
-    assert committed_versions(spark, root)[-1] == load_index(spark, root).version
+
+
+def test_update_after_a_full_build_is_what_searches_read(spark, small_tables, tmp_path):
+    root = str(tmp_path / "index")
+    full = jobs.index_build_job(spark, small_tables, root)
+    before = full.postings.count()
+    jobs.incremental_index_update(spark, small_tables, root, catalog.UPDATE_TO_TIME)
+    served = load_index(spark, root)
+    rebuilt = jobs.index_build_job(spark, small_tables, str(tmp_path / "rebuilt"), catalog.UPDATE_TO_TIME)
+    columns = ["term", "doc_id", "term_count", "doc_freq"]
+    assert served.feed_time == catalog.UPDATE_TO_TIME
+    assert served.postings.count() == rebuilt.postings.count()
+    assert served.postings.select(columns).exceptAll(rebuilt.postings.select(columns)).isEmpty()
+    assert full.postings.count() == before
+
+
+def test_a_stopped_update_leaves_the_old_index_readable(spark, small_tables, tmp_path, monkeypatch):
+    root = str(tmp_path / "index")
+    jobs.index_build_job(spark, small_tables, root, catalog.UPDATE_FROM_TIME)
+    before = load_index(spark, root).postings.count()
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "save_index", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.incremental_index_update(spark, small_tables, root, catalog.UPDATE_TO_TIME)
+    served = load_index(spark, root)
+    assert (served.feed_time, served.postings.count()) == (catalog.UPDATE_FROM_TIME, before)
 
 
 @pytest.mark.parametrize(
