@@ -153,7 +153,9 @@ def logged_query_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # Dealt out by document whatever the table's size: a file with one large row group
+    # would otherwise be tokenized by a single task.
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
 
 
 def _documents_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
