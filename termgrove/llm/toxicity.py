@@ -139,15 +139,17 @@ def _inputs(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def spaced_words(raw: bytes, starts: np.ndarray, ends: np.ndarray, text_first: np.ndarray) -> Iterator[tuple[int, str]]:
-    """Words set apart letter by letter: four single characters or more in a row."""
+    """Words set apart letter by letter: four single characters or more in a row, all of one text."""
     single = np.zeros(len(starts) + 2, dtype=bool)
     single[1:-1] = ends - starts == 1
-    limits = np.flatnonzero(single[1:] != single[:-1])
-    for first, last in zip(limits[::2].tolist(), limits[1::2].tolist()):
+    cut = np.zeros(len(starts) + 1, dtype=bool)
+    cut[text_first] = True
+    firsts = np.flatnonzero(single[1:] & (~single[:-1] | cut))
+    lasts = np.flatnonzero(single[:-1] & (~single[1:] | cut))
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
         if last - first < 4:
             continue
         row = int(np.searchsorted(text_first, first, side="right")) - 1
-        last = min(last, int(text_first[row + 1]))
         yield row, b"".join(raw[starts[k] : ends[k]] for k in range(first, min(last, first + 24))).decode()
 
 

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termgrove.llm.toxicity import LetterModel, documents_toxicity, letter_triples, plain_word, toxicity_scores, train_toxicity_model
@@ -39,6 +40,12 @@ def test_disguised_insults_count(spark, model):
     assert found == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
 
 
+def test_spaced_words_end_with_their_text(model):
+    texts = ["this is a", "i d i o t", "", "a b", "s t u p i d"]
+    alone = [model.evidence(pa.array([t]))[0][0] for t in texts]
+    assert model.evidence(pa.array(texts))[0] == pytest.approx(alone) and alone[1] > 1 and alone[4] > 1
+
+
 def test_held_out_documents_are_told_apart(spark, tables):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     rows = documents_toxicity(spark, tables).collect()
