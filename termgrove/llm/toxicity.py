@@ -7,8 +7,9 @@ nothing), and the best path under a character language model is the restored wor
 language model counts letter triples of all documents.
 
 Restored words are weighed by how much more often toxic than clean documents of the
-training labels have them, or words that begin like them, and a logistic curve turns a
-document's weights into a score.
+training labels have them, or words that begin like them. Chance alone gives rare words
+such weights too, so each is shrunk by the odds that it is chance. A logistic curve turns
+a document's weights into a score.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.llm.text_arrays import LOWER_ASCII, byte_hash, sized_slices, text_bytes, word_spans
+from termgrove.session import cut_lineage
 from termgrove.sources.tables import read_table
 
 THRESHOLD = 0.7
 TRAINING_ROWS = 12_000
 MAX_WEIGHTS = 20_000
-MIN_EVIDENCE = 30.0
 MEMO_WORDS = 1 << 18
 
 #: Signs and the letters that they stand in for.
@@ -180,8 +181,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     """Learn from at most ``max_rows`` labelled documents, picked evenly by a hash of their ids.
 
     Letter triples are counted over all documents. Weights are kept for the
-    ``MAX_WEIGHTS`` words and word beginnings that tell most, each with a log-likelihood
-    ratio of at least ``MIN_EVIDENCE``. Without labels every score is the same low one.
+    ``MAX_WEIGHTS`` words and word beginnings that tell most. A weight is the log ratio of
+    the shares of toxic and clean documents, times the probability that the difference is
+    real: its likelihood ratio, against prior odds of one to the root of the number of
+    words, as new words come about with the root of a text's length. Without labels every
+    score is the same low one.
     """
     model = ToxicityModel(letter_triples(docs))
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -200,19 +204,23 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
             counts[""] = rows[toxic]
             yield pa.RecordBatch.from_arrays([pa.array(list(counts)), pa.array([toxic] * len(counts), pa.int32()), pa.array(list(counts.values()))], names=["feature", "toxic", "n"])
 
-    counts = sample.mapInArrow(count, "feature string, toxic int, n long").groupBy("feature").agg(
-        F.sum(F.expr("n * toxic")).alias("bad"), F.sum(F.expr("n * (1 - toxic)")).alias("good")
+    counts = cut_lineage(
+        sample.mapInArrow(count, "feature string, toxic int, n long").groupBy("feature").agg(F.sum(F.expr("n * toxic")).alias("bad"), F.sum(F.expr("n * (1 - toxic)")).alias("good"))
     )
-    totals = counts.where("feature = ''").first()
-    if totals is None or not totals["bad"] or not totals["good"]:
+    totals = counts.agg(F.count("*").alias("features"), *[F.sum(F.expr(f"IF(feature = '', {n}, 0)")).alias(n) for n in ("bad", "good")]).first()
+    if not totals["bad"] or not totals["good"]:
         return model
     bad, good = float(totals["bad"]), float(totals["good"])
     share_bad, share_good = F.col("bad") / bad, (F.col("good") + 0.5) / (good + 1)
     overall = (F.col("bad") + F.col("good")) / (bad + good)
-    evidence = 2 * (F.col("bad") * F.log(share_bad / overall) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / good / overall)).otherwise(0))
-    telling = counts.where("feature <> '' AND bad > 0").where(share_bad > 3 * share_good).withColumn("evidence", evidence)
-    top = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(MAX_WEIGHTS)
-    weights = {r["feature"]: math.log(r["bad"] / bad / ((r["good"] + 0.5) / (good + 1))) for r in top.collect()}
+
+    def gain(seen: Column, rows: float, share: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / rows / share)).otherwise(0.0)
+
+    evidence = gain(F.col("bad"), bad, overall) + gain(F.col("good"), good, overall) + gain(bad - F.col("bad"), bad, 1 - overall) + gain(good - F.col("good"), good, 1 - overall)
+    weight = F.log(share_bad / share_good) / (1 + math.sqrt(totals["features"]) * F.exp(-evidence))
+    telling = counts.where("feature <> '' AND bad > 0").where(share_bad > 3 * share_good).select("feature", weight.alias("weight"), evidence.alias("evidence"))
+    weights = {r["feature"]: r["weight"] for r in telling.orderBy(F.desc("evidence"), "feature").limit(MAX_WEIGHTS).collect()}
     model = ToxicityModel(model.triples, weights)
     model.curve = _fit_curve(*_training_points(sample, model))
     return model

@@ -55,6 +55,14 @@ def test_held_out_documents_are_told_apart(spark, tables):
     assert held[toxic, 1].mean() > 0.9 and held[~toxic, 1].mean() < 0.01
 
 
+@pytest.mark.parametrize(("folder", "least"), [("sf0.001", 2), ("sf0.01", 14)])
+def test_few_labels_are_enough(spark, data_root, folder, least):
+    """Of 5 and 18 toxic documents held out, 2 and 4 hold no insult."""
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{data_root}/{folder}/labels.parquet").collect()}
+    held = [(labels[r.doc_id], r.predicted) for r in documents_toxicity(spark, f"{data_root}/{folder}").collect() if r.held_out and r.doc_id in labels]
+    assert held.count((1, 1)) >= least and held.count((0, 1)) == 0
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
