@@ -47,7 +47,9 @@ _EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _BEFORE = "".join(set(_EDGES) - set("$@!|"))  # marks that are never a word's first letter
 _AFTER = "".join(set(_EDGES) - set("$@"))
 _SIGN_RUN = re.compile(r"^[$@!|]{2,}|[$@]{2,}$")
-_INSIDE = re.compile(r"[^\W\d_][^\w]*[0-9@$!|+(*#._,'/\\-]+[^\W\d_]|(.)\1\1|^[0-9@$!|+(]+[^\W\d_]|[^\W\d_][0-9@$!|+(]+$")
+_INSIDE = re.compile(r"[^\W\d_][^\w]*+(?:(?<=[@$!|+(*#.,'/\\-])|[0-9_][0-9@$!|+(*#._,'/\\-]*+)[^\W\d_]|(.)\1\1|^[0-9@$!|+(]+[^\W\d_]|[^\W\d_][0-9@$!|+(]+$")
+_LONG_RUN = re.compile(r"(.)\1{8,}", re.DOTALL)
+_DOUBLE = re.compile(r"(.)\1+", re.DOTALL)
 _COST_SIGN, _COST_MASK, _COST_DROP = -1.0, -1.0, -0.5
 
 
@@ -61,7 +63,7 @@ class LetterModel:
     def restore(self, word: str) -> str:
         """The likeliest word behind a disguised one, by Viterbi decoding over pairs of letters."""
         log, size = self.log, len(word)
-        paths = {(0, 0, ""): (0.0, "")}  # last two letters, character last read: best path
+        paths = {(0, 0, ""): (0.0, None)}  # last two letters, character last read: best path, linked backwards
         for place, char in enumerate(word):
             if char in _LETTERS:
                 column = [(char, 0.0)]
@@ -80,22 +82,37 @@ class LetterModel:
                     else:
                         key, value = (a, b, char), score + cost
                     if key not in step or value > step[key][0]:
-                        step[key] = value, path + letter
+                        step[key] = value, (path, letter) if letter else path
             paths = step
-        return max((score + log[a][b][0], path) for (a, b, _), (score, path) in paths.items())[1]
+        path, restored = max(((score + log[a][b][0], path) for (a, b, _), (score, path) in paths.items()), key=lambda end: end[0])[1], []
+        while path:
+            path, letter = path
+            restored.append(letter)
+        return "".join(reversed(restored))
 
 
 def plain_word(word: str, letters: LetterModel) -> str:
-    """A word in lower case without outer marks, restored if it looks disguised."""
-    core = _SIGN_RUN.sub("", word.lower().lstrip(_BEFORE).rstrip(_AFTER))
-    if 2 <= len(core) <= 24 and _INSIDE.search(core):
+    """A word in lower case without outer marks, restored if it looks disguised.
+
+    More than eight equal characters in a row read like eight: no word has so many, and
+    each one more is dropped at the same cost.
+    """
+    core = _LONG_RUN.sub(lambda run: run[1] * 8, _SIGN_RUN.sub("", word.lower().lstrip(_BEFORE).rstrip(_AFTER)))
+    if len(core) >= 2 and _INSIDE.search(core):
         return letters.restore(core)
     return core.strip(_EDGES)
 
 
 def word_features(word: str) -> list[str]:
-    """The word and its first letters, so that inflected forms share weight."""
-    return [word, *(word[:n] + "~" for n in (4, 5, 6) if len(word) > n)] if len(word) > 2 else []
+    """The word and its first letters, so that inflected forms share weight.
+
+    Doubled letters count once, as doubling is a disguise too; a word that has some
+    (``=``) also stands for itself.
+    """
+    if len(word) < 3:
+        return []
+    single = _DOUBLE.sub(r"\1", word)
+    return [single, *(single[:n] + "~" for n in (4, 5, 6) if len(single) > n), *([word + "="] if single != word else [])]
 
 
 @dataclass

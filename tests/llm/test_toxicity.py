@@ -32,6 +32,12 @@ def test_disguised_words_are_restored(model):
         assert plain_word(disguised, letters) == plain
 
 
+def test_stretched_and_doubled_insults_have_weight(model):
+    for word in ("st" + "u" * 40 + "pid", "s" + "." * 30 + "t.u.p.i.d", "-".join("sssstttuuupppiiid"), "stuupiid", "morron", "wortthlless", "worthless"):
+        assert model.word_weight(word) > 1, word
+    assert model.word_weight("this.is,a-" * 5000) == 0
+
+
 def test_disguised_insults_count(spark, model):
     clean = "the and of that with this from are was in the edge of thing " * 4
     texts = [clean + "stupid trash loser", clean + "$tupid tr4sh l0ser", clean + "s t u p i d tra$h looooser", clean, "", None]
