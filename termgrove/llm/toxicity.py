@@ -51,6 +51,8 @@ _INSIDE = re.compile(r"[^\W\d_][^\w]*+(?:(?<=[@$!|+(*#.,'/\\-])|[0-9_][0-9@$!|+(
 _LONG_RUN = re.compile(r"(.)\1{8,}", re.DOTALL)
 _DOUBLE = re.compile(r"(.)\1+", re.DOTALL)
 _COST_SIGN, _COST_MASK, _COST_DROP = -1.0, -1.0, -0.5
+_COST_KNOWN = math.log(1e-4)  # a known word is taken for one in ten thousand
+_CHAR_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])  # by a character's first byte in UTF-8
 
 
 class LetterModel:
@@ -90,6 +92,35 @@ class LetterModel:
             restored.append(letter)
         return "".join(reversed(restored))
 
+    def cut_words(self, text: str, known: dict[str, bool]) -> list[str]:
+        """The likeliest words of a text without blanks, by Viterbi decoding: any place may be a word's edge.
+
+        ``known`` has all endings of known words with doubled letters counted once, and
+        whether each is a whole word. Letter triples alone can't tell 'a stupid' from 'as tupid'.
+        """
+        log, codes = self.log, [ord(c) - 96 if c in _LETTERS else 0 for c in text]
+        edges = [(0.0, 0)]  # for each place, the best score with an edge there, and where the word before it starts
+        first = later = (-math.inf, 0)  # the same within a word, after its first letter and after more
+        for place, c in enumerate(codes):
+            a, b = codes[place - 2] if place > 1 else 0, codes[place - 1] if place else 0
+            later = max((first[0] + log[0][b][c], first[1]), (later[0] + log[a][b][c], later[1]))
+            first = edges[place][0] + log[b][0][c], place
+            best, ending = max((first[0] + log[0][c][0], place), (later[0] + log[b][c][0], later[1])), ""
+            for start in range(place, -1, -1):
+                if text[start] != ending[:1]:
+                    ending = text[start] + ending
+                if ending not in known:
+                    break
+                if known[ending]:
+                    best = max(best, (edges[start][0] + _COST_KNOWN, start))
+            edges.append(best)
+        words, end = [], len(text)
+        while end:
+            start = edges[end][1]
+            words.append(text[start:end])
+            end = start
+        return words[::-1]
+
 
 def plain_word(word: str, letters: LetterModel) -> str:
     """A word in lower case without outer marks, restored if it looks disguised.
@@ -127,8 +158,20 @@ class ToxicityModel:
         self.letters = LetterModel(self.triples)
         self.memo: dict[int, float] = {}
 
+    @functools.cached_property
+    def known_endings(self) -> dict[str, bool]:
+        words = [f for f in self.weights if f[-1] not in "~="]
+        return {word[n:]: False for word in words for n in range(len(word))} | dict.fromkeys(words, True)
+
+    def plain_weight(self, word: str) -> float:
+        return max((self.weights.get(f, 0.0) for f in word_features(word)), default=0.0)
+
     def word_weight(self, word: str) -> float:
-        return max((self.weights.get(f, 0.0) for f in word_features(plain_word(word, self.letters))), default=0.0)
+        return self.plain_weight(plain_word(word, self.letters))
+
+    def spaced_weight(self, run: str) -> float:
+        """Sum of the weights of all words in a run of letters that stood apart."""
+        return sum(map(self.plain_weight, self.letters.cut_words(plain_word(run, self.letters), self.known_endings)))
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Sum of the word weights of each text, and its number of words."""
@@ -144,8 +187,8 @@ class ToxicityModel:
                 memo[key] = self.word_weight(raw[spans.starts[at] : spans.ends[at]].decode())
         weights = np.fromiter(map(memo.__getitem__, keys), dtype=float, count=len(keys))[which]
         sums = np.diff(np.concatenate(([0.0], np.cumsum(weights)))[spans.text_first])
-        for row, word in spaced_words(raw, spans.starts, spans.ends, spans.text_first):
-            sums[row] += self.word_weight(word)
+        for row, run in spaced_runs(raw, spans.starts, spans.ends, spans.text_first):
+            sums[row] += self.spaced_weight(run)
         return sums.clip(min=0), np.diff(spans.text_first)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -156,10 +199,10 @@ def _inputs(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(sums)), np.log1p(sums), np.log1p(100 * sums / np.maximum(words, 20))], axis=1)
 
 
-def spaced_words(raw: bytes, starts: np.ndarray, ends: np.ndarray, text_first: np.ndarray) -> Iterator[tuple[int, str]]:
-    """Words set apart letter by letter: four single characters or more in a row, all of one text."""
+def spaced_runs(raw: bytes, starts: np.ndarray, ends: np.ndarray, text_first: np.ndarray) -> Iterator[tuple[int, str]]:
+    """Text set apart letter by letter: four single characters or more in a row, all of one text."""
     single = np.zeros(len(starts) + 2, dtype=bool)
-    single[1:-1] = ends - starts == 1
+    single[1:-1] = ends - starts == _CHAR_BYTES[np.frombuffer(raw, dtype=np.uint8)[starts]]
     cut = np.zeros(len(starts) + 1, dtype=bool)
     cut[text_first] = True
     firsts = np.flatnonzero(single[1:] & (~single[:-1] | cut))
@@ -168,7 +211,7 @@ def spaced_words(raw: bytes, starts: np.ndarray, ends: np.ndarray, text_first: n
         if last - first < 4:
             continue
         row = int(np.searchsorted(text_first, first, side="right")) - 1
-        yield row, b"".join(raw[starts[k] : ends[k]] for k in range(first, min(last, first + 24))).decode()
+        yield row, b"".join(raw[starts[k] : ends[k]] for k in range(first, last)).decode()
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:

@@ -46,6 +46,16 @@ def test_disguised_insults_count(spark, model):
     assert found == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
 
 
+def test_every_word_of_a_spaced_text_counts(model):
+    def weight(text):
+        return model.evidence(pa.array([text]))[0][0]
+
+    assert weight("He is a s t u p i d man") > 1 and weight("u i d i o t") > 1 and weight("é s t u p i d") > 1
+    text = "the thing was in the house and that stupid man is an idiot and a moron"
+    assert weight(" ".join(text.replace(" ", ""))) > 0.9 * weight("stupid idiot moron")
+    assert weight(" ".join("thethingwasinthehouse" * 20)) == 0
+
+
 def test_spaced_words_end_with_their_text(model):
     texts = ["this is a", "i d i o t", "", "a b", "s t u p i d"]
     alone = [model.evidence(pa.array([t]))[0][0] for t in texts]
