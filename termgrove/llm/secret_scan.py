@@ -5,28 +5,34 @@ run of letters and digits is given the smallest encoding it fits (hexadecimal, b
 capitals and digits, letters and digits, base 64) and put to three tests of even
 randomness there: chi-squared over the alphabet, the number of runs above and below its
 middle, and the correlation of neighbours. A small p-value says that the string is
-ordinary; what can't be called ordinary is reported.
+ordinary; what can't be called ordinary is reported. Strings without digits are mostly
+words, which these tests tell too weakly from random letters. They are tested by how
+likely their letters follow each other in the documents.
 
 Short strings are easily called either way, so the level is set for each length class
 over all documents by the Benjamini-Hochberg rule: of the strings called ordinary, no
-more than ``FALSE_SHARE`` are expected to be random ones.
+more than ``FALSE_SHARE`` are expected to be random ones (``FALSE_SHARE_LETTERS`` without digits).
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.llm.text_arrays import sized_slices
+from termgrove.llm.toxicity import letter_triples
 from termgrove.session import cut_lineage
 from termgrove.sources.tables import read_table
 
 FALSE_SHARE = 0.001
+FALSE_SHARE_LETTERS = 0.01  # stricter on what is reported, as nearly all of these are words
 MIN_RANDOM = 20
 KINDS = ["assign", "access", "hex", "random"]
 
@@ -41,7 +47,10 @@ _ENCODINGS = [
     for alphabet in (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _DIGITS + _UPPER, _DIGITS + _LOWER, _DIGITS + _UPPER + _LOWER)
 ] + [{c: i for i, c in enumerate(_UPPER + _LOWER + _DIGITS + tail)} for tail in ("+/", "-_")]
 _DIGIT = re.compile(r"[0-9]")
+_MARKS = re.compile(r"[+/_-]+")
+_PARTS = [re.compile(r"[^+/]{%d,}" % MIN_RANDOM), re.compile(r"[^_-]{%d,}" % MIN_RANDOM)]
 _BINS = 64
+_SIZES = 13  # length classes; those of strings without digits follow
 
 _SPAN = "array<struct<start: int, kind: int, end: int>>"
 _TESTED = "array<struct<start: int, end: int, size: int, bin: int>>"
@@ -77,6 +86,40 @@ def randomness(text: str) -> float | None:
     return min(1.0, 3 * min(p_even, p_runs, p_follow))
 
 
+class LetterOrder:
+    """How likely letters follow two others in the documents, and what random letters would reach."""
+
+    def __init__(self, triples: np.ndarray):
+        counts = (triples.reshape(27, 27, 27)[1:, 1:, 1:] - 1).clip(min=0) + 0.05  # less one, so that a string doesn't vouch for itself
+        log = np.log(counts / counts.sum(axis=2, keepdims=True))
+        self.log, self.mean, self.spread = log.tolist(), float(log.mean()), max(float(log.std()), 1e-6)
+
+    def randomness(self, text: str) -> float | None:
+        """The p-value that random letters follow each other as well as these; None for too few letters."""
+        codes = [ord(c) - 97 for c in _MARKS.sub("", text).lower()]
+        if len(codes) < MIN_RANDOM * 3 // 4:
+            return None
+        reached = sum(self.log[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+        n = len(codes) - 2
+        return 0.5 * math.erfc((reached - n * self.mean) / (self.spread * math.sqrt(2 * n)))
+
+
+def long_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the strings to test.
+
+    Marks of both kinds of base 64 in one run mean that it is several strings, such as a
+    path: it is cut at the marks of the one kind and, where that leaves nothing long, of the other.
+    """
+    for m in _LONG.finditer(text):
+        if not (("+" in m[0] or "/" in m[0]) and ("-" in m[0] or "_" in m[0])):
+            yield m.span()
+            continue
+        taken: list[tuple[int, int]] = []
+        for parts in _PARTS:
+            taken += [p.span() for p in parts.finditer(text, *m.span()) if all(p.end() <= s or e <= p.start() for s, e in taken)]
+        yield from sorted(taken)
+
+
 def known_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of the secrets of known form, in order."""
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8] if "=" in text or ":" in text else []
@@ -85,18 +128,22 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(order: LetterOrder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sized_slices(batches, "text"):
         known, tested = [], []
         for text in batch.column("text").to_pylist():
             spans = known_spans(text) if text else []
             known.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
             own = []
-            for m in _LONG.finditer(text or ""):
-                if any(s <= m.start() and m.end() <= e for s, _, e in spans) or (p := randomness(m[0])) is None:
+            for start, end in long_strings(text or ""):
+                if any(s <= start and end <= e for s, _, e in spans):
+                    continue
+                string = text[start:end]
+                digits = _DIGIT.search(string)
+                if (p := randomness(string) if digits else order.randomness(string)) is None:
                     continue
-                size = min(12, int(math.log2(len(m[0]) / MIN_RANDOM) * 2))
-                own.append({"start": m.start(), "end": m.end(), "size": size, "bin": min(_BINS - 1, int(-4 * math.log10(max(p, 1e-300))))})
+                size = min(_SIZES - 1, int(math.log2(len(string) / MIN_RANDOM) * 2)) + (0 if digits else _SIZES)
+                own.append({"start": start, "end": end, "size": size, "bin": min(_BINS - 1, int(-4 * math.log10(max(p, 1e-300))))})
             tested.append(own)
         kinds = [pa.list_(pa.struct([(n, pa.int32()) for n in names])) for names in (("start", "kind", "end"), ("start", "end", "size", "bin"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, kinds[0]), pa.array(tested, kinds[1])], names=["doc_id", "known", "tested"])
@@ -107,14 +154,14 @@ def ordinary_levels(found: DataFrame) -> dict[int, int]:
 
     Bin ``b`` holds p-values from ``10 ** (-(b + 1) / 4)`` to ``10 ** (-b / 4)``.
     """
-    counts = found.select(F.inline("tested")).groupBy("size", "bin").count().collect()  # 13 x 64 rows at most
+    counts = found.select(F.inline("tested")).groupBy("size", "bin").count().collect()  # 26 x 64 rows at most
     levels = {}
     for size in {r["size"] for r in counts}:
         own = {r["bin"]: r["count"] for r in counts if r["size"] == size}
-        total, below = sum(own.values()), 0
+        total, below, share = sum(own.values()), 0, FALSE_SHARE if size < _SIZES else FALSE_SHARE_LETTERS
         for b in sorted(own, reverse=True):
             below += own[b]
-            if 10 ** (-b / 4) <= FALSE_SHARE * below / total:
+            if 10 ** (-b / 4) <= share * below / total:
                 levels[size] = b
     return levels
 
@@ -129,7 +176,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     empty texts have no spans; rows without a ``doc_id`` and repeated rows are scanned like others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(texts.mapInArrow(_scan, f"doc_id long, known {_SPAN}, tested {_TESTED}"))
+    found = cut_lineage(texts.mapInArrow(functools.partial(_scan, LetterOrder(letter_triples(docs))), f"doc_id long, known {_SPAN}, tested {_TESTED}"))
     levels = ordinary_levels(found)
     ordinary = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]) if levels else F.expr("map(-1, 0)")
     random = F.transform(

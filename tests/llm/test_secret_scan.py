@@ -55,6 +55,18 @@ def test_spans_of_documents(spark):
     assert secret_spans(docs.limit(0)).collect() == []
 
 
+def test_keys_of_letters_and_keys_in_paths(spark, small_tables):
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(rng.choices(letters, k=32)) for _ in range(50)]
+    texts = [f"so {key} it is" for key in keys] + ["see com/services/my-app/q7Zp2LxV9dKf4RtB8mWcY3hN6sJ1 there"]
+    built = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").union(built)
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_spans(docs).where("doc_id < 0").collect()}
+    assert sum(found[-1 - i] == [(3, 3, 35)] for i in range(50)) >= 47
+    assert found[-51] == [(24, 3, 52)]
+
+
 @pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
 def test_documents_table(spark, folder, request):
     tables = request.getfixturevalue(folder)
