@@ -282,8 +282,11 @@ def index_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_index_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the older export parsed into a typed posting, or marked invalid."""
-    return jobs.legacy_postings(spark, tables_dir).drop("reason")
+    """Every line of the older export, read back from the tables of postings and of quarantined lines."""
+    root = fresh_work_path(spark, "import")
+    postings = jobs.legacy_index_import_job(spark, tables_dir, root).withColumn("valid", F.lit(True))
+    quarantine = spark.read.parquet(f"{root}/quarantine").select("source_file", "byte_offset", F.lit(False).alias("valid"))
+    return postings.unionByName(quarantine, allowMissingColumns=True)
 
 
 def legacy_index_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.utils import AnalysisException
 
+from termgrove.plans import catalog
 from termgrove.sources.postings_text import parse_posting_lines, read_postings, write_hits, read_hits, write_postings
 
 
@@ -76,3 +77,12 @@ def test_legacy_line_rules(spark):
             assert row.valid is False and row.term is None and row.weight is None, repr(line)
         else:
             assert row.valid is True and (row.term, row.doc_id, row.weight) == expected, repr(line)
+
+
+def test_import_writes_postings_and_quarantine(spark, odd_tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(catalog, "fresh_work_path", lambda spark, label: str(tmp_path / label))
+    rows = catalog.legacy_index_import(spark, odd_tables).collect()
+    postings, quarantine = (spark.read.parquet(str(tmp_path / "import" / name)) for name in ("postings", "quarantine"))
+    assert len(rows) == spark.read.parquet(f"{odd_tables}/index_export.parquet").count()
+    assert postings.count() == sum(r.valid for r in rows) > 0
+    assert quarantine.where("reason IS NOT NULL").count() == sum(not r.valid for r in rows) > 0
