@@ -10,6 +10,8 @@ document holds 80 % is missed with a probability below 1e-8.
 
 Documents that hold a representative are candidates; each is verified by exact
 containment of the item's shingles. Items go through in blocks of bounded size.
+
+Items too short for a shingle are sought as whole word sequences and reported apart.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.llm.text_arrays import mix64, shingle_sets, sized_slices
+from termgrove.llm.text_arrays import mix64, rolling_hashes, shingle_sets, sized_slices, text_bytes, word_hashes
 from termgrove.sources.tables import read_table
 
 WIDTH = 5
@@ -31,6 +33,7 @@ BLOCK_SHINGLES = 1 << 20
 
 _FACTORS = mix64(np.arange(1, REPRESENTATIVES + 1, dtype=np.uint64)) | np.uint64(1)
 _FOUND = "doc_id long, item_id long, n_shared long, n_item long"
+_N_WORDS = r"size(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0))"
 
 
 class ItemIndex:
@@ -83,8 +86,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
 
     ``n_shared`` of the item's ``n_item`` distinct ``width``-word shingles (A-Z in lower
     case) are in the document, at least ``percent`` in a hundred. An item of fewer words
-    can't be told from chance and is left out, as are null and empty ones. Repeated rows
-    on either side give repeated results. Columns other than ``doc_id`` and ``text``, and
+    can't be told from chance and is left to :func:`contained_short_items`. Null and empty
+    ones are left out. Repeated rows on either side give repeated results. Columns other than ``doc_id`` and ``text``, and
     ``item_id`` and ``text``, are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -99,8 +102,7 @@ def _item_blocks(benchmark: DataFrame, percent: int, width: int) -> Iterator[Ite
     ids: list[int] = []
     sets: list[np.ndarray] = []
     held = 0
-    long_enough = F.size(F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0)")) >= width
-    for item_id, text in benchmark.where(long_enough).select(F.col("item_id").cast("long"), "text").toLocalIterator():
+    for item_id, text in benchmark.where(F.expr(_N_WORDS) >= width).select(F.col("item_id").cast("long"), "text").toLocalIterator():
         ids.append(item_id if item_id is not None else -1)
         sets += shingle_sets(pa.array([text], pa.string()), width)
         held += len(sets[-1])
@@ -131,11 +133,57 @@ def _search(texts: DataFrame, index: ItemIndex, width: int) -> DataFrame:
     return texts.mapInArrow(search, _FOUND)
 
 
+def contained_short_items(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``(doc_id, item_id, n_shared, n_item)`` for items of fewer than ``width`` words.
+
+    A document contains such an item if all its words (A-Z in lower case) follow each other
+    there. Both counts are 0, as the item has no shingle: it may stand there by chance.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = texts.sparkSession.createDataFrame([], _FOUND)
+    ids: list[int] = []
+    keys: list[np.ndarray] = []
+    for item_id, text in benchmark.where(F.expr(_N_WORDS).between(1, width - 1)).select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        ids.append(item_id if item_id is not None else -1)
+        keys += shingle_sets(pa.array([text], pa.string()), width)
+        if len(ids) >= BLOCK_SHINGLES:
+            found = found.unionByName(_search_sequences(texts, np.array(ids), np.concatenate(keys), width))
+            ids, keys = [], []
+    return found.unionByName(_search_sequences(texts, np.array(ids), np.concatenate(keys), width)) if ids else found
+
+
+def _search_sequences(texts: DataFrame, item_ids: np.ndarray, keys: np.ndarray, width: int) -> DataFrame:
+    order = np.argsort(keys, kind="stable")
+    item_ids, keys = item_ids[order], keys[order]
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_slices(batches, "text"):
+            words, spans = word_hashes(*text_bytes(batch.column("text")))
+            row_of = np.repeat(np.arange(batch.num_rows), np.diff(spans.text_first))
+            hits = []
+            for n in range(1, width):
+                own = rolling_hashes(words, n) ^ np.uint64(n)  # as shingle_sets has it for a short text
+                first = np.searchsorted(keys, own)
+                hit = (keys[np.minimum(first, len(keys) - 1)] == own) & (row_of[: len(own)] == row_of[n - 1 :])
+                hits.append(np.stack([row_of[: len(own)][hit], first[hit]]))
+            rows, first = np.unique(np.concatenate(hits, axis=1), axis=1)
+            count = np.searchsorted(keys, keys[first], side="right") - first
+            items = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            none = pa.array(np.zeros(len(items), dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.repeat(rows, count))), pa.array(item_ids[items]), none, none], names=["doc_id", "item_id", "n_shared", "n_item"])
+
+    return texts.mapInArrow(search, _FOUND)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all columns. Rows without a ``doc_id`` stay."""
+    """The documents that contain no benchmark item, with all columns. Rows without a ``doc_id`` stay.
+
+    Items too short for a shingle don't count, as any document may hold them by chance.
+    """
     return docs.join(contained_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents of a tables folder contain which benchmark items."""
-    return contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return contained_items(docs, benchmark).unionByName(contained_short_items(docs, benchmark))

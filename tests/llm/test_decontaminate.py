@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from termgrove.llm.decontaminate import contained_items, documents_with_benchmark_items, drop_contaminated
+from termgrove.llm.decontaminate import contained_items, contained_short_items, documents_with_benchmark_items, drop_contaminated
 
 
 def shingles(text):
@@ -56,6 +56,13 @@ def test_items_equal_exact_containment(spark, tables, monkeypatch):
     assert clean == {d for d, _ in docs} - {d for d, *_ in wanted}
 
 
+def test_short_items_are_found_as_word_sequences(spark):
+    docs = spark.createDataFrame([(1, "Who  wrote\nit and who wrote it"), (2, "who"), (3, "wrote it"), (4, None), (5, "it")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "who wrote it"), (2, "WHO wrote it"), (3, "it"), (4, ""), (5, None), (6, "it who"), (7, "a b c d e")], "item_id long, text string")
+    found = sorted(map(tuple, contained_short_items(docs, items).collect()))
+    assert found == [(1, 1, 0, 0), (1, 2, 0, 0), (1, 3, 0, 0), (3, 3, 0, 0), (5, 3, 0, 0)]
+
+
 def test_empty_tables(spark, tables):
     docs = spark.createDataFrame(tables[0], "doc_id long, text string")
     items = spark.createDataFrame(tables[1], "item_id long, text string")
