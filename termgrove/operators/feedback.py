@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.search import parse_query, ranking_score, top_k
+from termgrove.functions.text import normalized_query
+from termgrove.operators.search import parse_query, query_word_table, rank_hits, ranking_score, score_texts, top_k
 from termgrove.operators.stats import top_keywords
+from termgrove.session import cut_lineage
 
 
 def _score(index: DataFrame, words: DataFrame) -> DataFrame:
@@ -52,6 +54,28 @@ def pseudo_relevance_feedback(
     return _rank(_score(index, words.unionByName(expansion)), k)
 
 
+def batch_feedback(index: DataFrame, queries: DataFrame, feedback_docs: int = 10, terms_per_doc: int = 5, k: int = 20) -> DataFrame:
+    """Pseudo-relevance feedback for every query of a table at once: ``(query_id, rank, doc_id, score)``.
+
+    Each query gives what :func:`pseudo_relevance_feedback` gives for it alone. Equal texts
+    are searched once, and a document's heaviest terms are picked once for all queries that
+    it expands.
+    """
+    keyed = queries.select("query_id", normalized_query(F.col("query")).alias("norm_query")).dropna(subset=["norm_query"])
+    words = query_word_table(keyed, "norm_query").transform(cut_lineage)
+    best = rank_hits(score_texts(index, words), ["norm_query"], feedback_docs).select("norm_query", "doc_id").transform(cut_lineage)
+    keywords = top_keywords(index.join(best.select("doc_id").distinct(), "doc_id", "left_semi"), terms_per_doc)
+    added = (
+        best.join(keywords.select("doc_id", "term"), "doc_id")
+        .select("norm_query", "term")
+        .distinct()
+        .join(words, ["norm_query", "term"], "left_anti")
+        .withColumn("query_count", F.lit(1).cast("long"))
+    )
+    second = rank_hits(score_texts(index, words.unionByName(added)), ["norm_query"], k)
+    return keyed.join(second, "norm_query").select("query_id", F.col("rank").cast("int"), "doc_id", "score")
+
+
 def more_like_this(index: DataFrame, doc_id: str, n_keywords: int = 10, k: int = 20) -> DataFrame:
     """Documents most similar to ``doc_id``: search with its top keywords, itself excluded.
 

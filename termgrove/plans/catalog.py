@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators import evaluation, feedback, learning, query_log, similarity, stats
+from termgrove.operators import evaluation, feedback, hit_lines, learning, query_log, similarity, spelling, stats
 from termgrove.operators import search as search_ops
 from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
@@ -356,6 +356,31 @@ def query_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_log.query_sessions(_log(spark, tables_dir), 30)
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query words that the index doesn't know, each with a known term one edit away."""
+    return spelling.spelling_suggestions(_log(spark, tables_dir), document_frequency(spark, tables_dir))
+
+
+# --- saved queries --------------------------------------------------------------------
+
+
+def saved_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of saved queries."""
+    return read_table(spark, tables_dir, "search_queries")
+
+
+def search_hit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hit of the saved queries with the line that matches best."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    return hit_lines.search_hit_lines(idx.tfidf, idx.lines, saved_queries(spark, tables_dir))
+
+
+def search_job_query_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword search, feedback search and older-index search for all saved queries."""
+    index = CorpusIndex.from_tables(spark, tables_dir).tfidf
+    return jobs.query_table_search(index, jobs.legacy_postings(spark, tables_dir), saved_queries(spark, tables_dir))
+
+
 # --- relevance judgments -------------------------------------------------------------
 
 

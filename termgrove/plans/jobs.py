@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import fold_case
+from termgrove.operators import feedback
 from termgrove.operators import search as search_ops
 from termgrove.operators.query_log import flagged_rows
 from termgrove.operators.weights import term_frequency, weighted_postings
 from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.plans.incremental import document_counts, file_counts, updated_file_counts, updated_postings
 from termgrove.plans.index_store import StoredIndex, load_index, new_run, run_path, save_index
+from termgrove.session import cut_lineage
 from termgrove.sources import feed
 from termgrove.sources.postings_text import parse_posting_lines, read_postings, write_hits, write_postings
 from termgrove.sources.tables import corpus_feed, read_table
@@ -36,12 +38,13 @@ from termgrove.sources.tables import corpus_feed, read_table
 
 def doc_word_count_job(spark: SparkSession, input_dir: str, output_path: str) -> None:
     """Export ``term#####doc_id<TAB>term_count`` for the current visible corpus."""
-    write_postings(CorpusIndex.from_tables(spark, input_dir).counts, output_path, "term_count")
+    # Saved first: the export reads the counts twice, to check the ids and to write.
+    write_postings(cut_lineage(CorpusIndex.from_tables(spark, input_dir).counts), output_path, "term_count")
 
 
 def term_frequency_job(spark: SparkSession, input_dir: str, output_path: str) -> None:
     """Export ``term#####doc_id<TAB>tf`` with ``tf = 1 + log10(term_count)``."""
-    tf = term_frequency(CorpusIndex.from_tables(spark, input_dir).counts)
+    tf = term_frequency(cut_lineage(CorpusIndex.from_tables(spark, input_dir).counts))
     write_postings(tf, output_path, "tf")
 
 
@@ -163,6 +166,25 @@ def legacy_search(legacy: DataFrame, query: str) -> DataFrame:
     )
 
 
+def query_table_search(index: DataFrame, legacy: DataFrame, queries: DataFrame) -> DataFrame:
+    """Answer every query of a table with all three searches in one go.
+
+    ``search`` scores the current index, ``feedback`` ranks the 20 best hits after adding the
+    first hits' top terms, ``legacy`` sums the matching lines of the older index. Every
+    query gives the rows that the search gives for it alone. Columns: ``job, query_id,
+    doc_id, score``.
+    """
+    saved = index.select("term", "doc_id", "tfidf").transform(cut_lineage)
+    old = legacy.filter("valid").select(fold_case(F.col("term")).alias("term"), "doc_id", "weight")
+    found = {
+        "search": search_ops.batch_search(saved, queries),
+        "feedback": feedback.batch_feedback(saved, queries).drop("rank"),
+        "legacy": search_ops.batch_search(old, queries, weight_col="weight"),
+    }
+    search, expanded, older = (hits.select(F.lit(job).alias("job"), "query_id", "doc_id", "score") for job, hits in found.items())
+    return search.unionByName(expanded).unionByName(older)
+
+
 def merged_postings(current: DataFrame, current_docs: DataFrame, legacy: DataFrame) -> DataFrame:
     """Current TF-IDF postings plus legacy postings of documents the corpus lacks.
 

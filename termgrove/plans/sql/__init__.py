@@ -22,6 +22,7 @@ _FRAGMENTS = {
     "@CORPUS@": "corpus_prelude",
     "@QUERY_WORDS@": "query_prelude",
     "@LOG@": "log_prelude",
+    "@SAVED@": "saved_prelude",
     "@TOPICS@": "topic_prelude",
     "@LEGACY@": "legacy_prelude",
     "@DOCUMENTS@": "documents_prelude",

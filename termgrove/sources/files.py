@@ -2,9 +2,10 @@
 
 Spark's text source reads the files line by line (LF, CRLF and lone CR all end a
 line), decompresses by extension, skips hidden files (``_x``, ``.x``) and takes
-comma-free lists of paths and globs. A file that is empty yields no line, so the
-document list comes from the scan's file listing instead, which keeps empty files
-in the corpus size. Files sharing a base name form one document.
+comma-free lists of paths and globs. Text is UTF-8; each malformed or cut-off sequence
+reads as one U+FFFD. A file that is empty yields no line, so the document list comes from
+the scan's file listing instead, which keeps empty files in the corpus size. Files sharing
+a base name form one document. Large files are split among tasks, packed ones are not.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def read_corpus(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame,
     ``documents`` is every ``doc_id``, empty files included.
     """
     raw = spark.read.option("recursiveFileLookup", "false").text(_path_list(paths))
-    lines = raw.select(_file_name(F.col("_metadata.file_path")).alias("doc_id"), F.col("value").alias("line"))
-    names = sorted({unquote(f.rsplit("/", 1)[-1]) for f in raw.inputFiles()})
+    lines = raw.select(_file_name(F.col("_metadata.file_path")).alias("doc_id"), F.make_valid_utf8("value").alias("line"))
+    lines = lines.where(~F.col("doc_id").startswith("_"))  # Spark itself lets _name=value through
+    names = sorted({name for f in raw.inputFiles() if not (name := unquote(f.rsplit("/", 1)[-1])).startswith("_")})
     documents = spark.createDataFrame([(n,) for n in names], "doc_id string").distinct()
     return lines, documents

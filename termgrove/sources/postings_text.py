@@ -15,14 +15,21 @@ sort, so part files are in order and each is sorted.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.sources.tables import read_if_written
+
 KEY_SEPARATOR = "#####"
 
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# Folder, inside an export, of the table that says which terms each file holds.
+_TERM_RANGES = "_term_ranges"
+
 # Split a hits line at its last TAB (greedy prefix).
 _LINE_PATTERN = r"(?s)^(.*)\t([^\t]*)$"
 
@@ -141,6 +148,35 @@ def read_postings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return parsed.select("term", "doc_id", F.coalesce(guard.cast("double"), F.col("weight")).alias("weight"))
 
 
+def write_term_ranges(spark: SparkSession, path: str) -> None:
+    """Note the first and last term of each file of an export, in a small table inside its folder.
+
+    The export is sorted, so a search can tell from the table which files may hold a word.
+    Readers of the text files don't see the table, as its name starts with ``_``.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
+    terms = parse_posting_lines(raw).filter("valid").groupBy("file")
+    terms.agg(F.min("term").alias("first"), F.max("term").alias("last")).coalesce(1).write.parquet(f"{path}/{_TERM_RANGES}")
+
+
+def files_with_terms(spark: SparkSession, path: str, terms: DataFrame, max_terms: int = 10_000) -> list[str]:
+    """The files of an export that may hold one of the terms; all of them if it has no table of ranges.
+
+    Only the ranges, one short row per file, and up to ``max_terms`` distinct terms are
+    compared on the driver. More terms than that are taken to need every file.
+    """
+    ranges = read_if_written(spark, f"{path}/{_TERM_RANGES}", "file string, first string, last string")
+    wanted = sorted(r["term"].encode() for r in terms.select("term").distinct().limit(max_terms + 1).collect())
+    if ranges is None or len(wanted) > max_terms:
+        return [path]
+    found = []
+    for row in ranges.orderBy("file").collect():
+        at = bisect_left(wanted, row["first"].encode())
+        if at < len(wanted) and wanted[at] <= row["last"].encode():
+            found.append(f"{path}/{row['file']}")
+    return found
+
+
 def read_hits(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read ``doc_id<TAB>score`` lines back: ``(doc_id, score)``."""
     raw = spark.read.text(paths if isinstance(paths, list) else [paths])

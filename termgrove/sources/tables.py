@@ -24,16 +24,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """Read a Parquet folder, or None if nothing was written there yet; any other error is raised."""
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame | None:
+    """Read a folder of Parquet or other files, or None if nothing was written there yet; any other error is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(file_format).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if something lies at an output location, whatever it is."""
+    if read_if_written(spark, path, "value string", "text") is not None:
+        raise FileExistsError(f"output location exists: {path}")
+
+
 def corpus_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The file change feed and the raw lines: ``(corpus_files, corpus_lines)``."""
     return read_table(spark, tables_dir, "corpus_files"), read_table(spark, tables_dir, "corpus_lines")

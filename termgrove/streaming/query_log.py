@@ -43,14 +43,14 @@ def log_stream(spark: SparkSession, log_dir: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(log_dir)
 
 
-def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of a batch whose ``query_id`` isn't stored yet, each once, however late they are.
+def new_rows(batch: DataFrame, stored: DataFrame, key: str = "query_id", time: str = "logged_at") -> DataFrame:
+    """Rows of a batch whose ``key`` isn't stored yet, each once, however late they are.
 
-    Copies carry the same ``logged_at``, so only stored rows within the batch's log times are compared.
+    Copies carry the same ``time``, so only stored rows within the batch's times are compared.
     """
-    times = batch.agg(F.min("logged_at").alias("low"), F.max("logged_at").alias("high")).first()
-    near = stored.where(F.col("logged_at").between(F.lit(times["low"]), F.lit(times["high"])))
-    return batch.dropDuplicates(["query_id"]).join(near.select("query_id"), "query_id", "left_anti")
+    times = batch.agg(F.min(time).alias("low"), F.max(time).alias("high")).first()
+    near = stored.where(F.col(time).between(F.lit(times["low"]), F.lit(times["high"])))
+    return batch.dropDuplicates([key]).join(near.select(key), key, "left_anti")
 
 
 class QueryScorer:
