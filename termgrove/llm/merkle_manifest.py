@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.operators.joins import checked_side
 from termgrove.operators.ranking import global_rank, running_sum
 from termgrove.session import cut_lineage
 
@@ -92,7 +93,7 @@ def build_manifest(leaves: DataFrame) -> Manifest:
     ranked = global_rank(named, ["tree"], [F.col("doc_id").asc_nulls_first(), F.col("leaf").asc(), *extra], "place")
     ranked = ranked.withColumn("place", F.col("place") - 1).transform(cut_lineage)
 
-    sizes = named.groupBy("tree").agg(F.count("*").alias("size")).transform(cut_lineage)
+    sizes = checked_side(named.groupBy("tree").agg(F.count("*").alias("size")))
     sized = ranked.join(sizes, "tree")
     below = _all_levels(sized.select("tree", _depth(F.col("size")).alias("depth"), "place", F.col("leaf").alias("digest")))
     tops = below.where("level = depth").select("tree", "digest").join(sizes, "tree").withColumn("top", F.lit(_TOP))
@@ -104,7 +105,7 @@ def build_manifest(leaves: DataFrame) -> Manifest:
 
     places = sources.select("tree", "size", (F.col("source_place") - 1).alias("source_place"), (F.col("end") - F.col("size")).alias("before"))
     run = F.floor((F.col("before") + F.col("place")) / LEAVES_PER_RUN).cast("long").alias("run")
-    placed = ranked.join(places, "tree").select(*leaves.columns, "tree", "place", "size", "source_place", F.lit(n_sources).cast("long").alias("n_sources"), run)
+    placed = ranked.join(checked_side(places), "tree").select(*leaves.columns, "tree", "place", "size", "source_place", F.lit(n_sources).cast("long").alias("n_sources"), run)
     nodes = below.unionByName(above).select("tree", "level", "place", "digest")
     return Manifest(placed, nodes, root["digest"] if root else None)
 

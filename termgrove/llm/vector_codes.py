@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.operators.joins import checked_side
 from termgrove.session import cut_lineage
 from termgrove.sources.tables import read_table
 
@@ -29,7 +30,6 @@ ENTRIES = 64
 ROUNDS = 2
 SCALE = 256
 LARGEST_COMPONENT = 1 << 16
-BROADCAST_ROWS = 1_000_000
 
 _FAR = 1 << 56
 
@@ -173,14 +173,12 @@ def encode_vectors(whole: DataFrame, codebooks: np.ndarray, vector_col: str) ->
 def with_group_total(rows: DataFrame, group: str, value: str, total: str) -> DataFrame:
     """Add the sum of ``value`` over all rows with an equal ``group``, nulls being equal too.
 
-    Groups are summed before anything is dealt out by group. The sums are broadcast while
-    there are few; beyond ``BROADCAST_ROWS`` groups a shuffle join takes over, with null as
-    a key of its own, whose large groups Spark splits.
+    Groups are summed before anything is dealt out by group. Few sums are broadcast; many
+    meet the rows in a shuffle join, with null as a key of its own.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("_group")
-    sums = rows.groupBy(key).agg(F.sum(value).alias(total)).transform(cut_lineage)
-    side = F.broadcast(sums) if sums.count() <= BROADCAST_ROWS else sums
-    return rows.withColumn("_group", key).join(side, "_group").drop("_group")
+    sums = checked_side(rows.groupBy(key).agg(F.sum(value).alias(total)))
+    return rows.withColumn("_group", key).join(sums, "_group").drop("_group")
 
 
 def compress_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
