@@ -12,11 +12,11 @@ popular text or a hot user is pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import normalized_query, query_words
-from termgrove.functions.times import utc_hour
+from termgrove.functions.times import utc_date, utc_hour
 from termgrove.operators.search import query_word_table, score_texts, top_k
 
 
@@ -141,20 +141,39 @@ def query_volume_windows(log: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
 
-def query_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Each user's queries grouped into sessions split by more than ``gap_minutes`` idle.
+def session_activity(queries: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Stretches of each user's activity within one UTC day, split by more than ``gap_minutes`` idle.
 
-    Uses Spark's native session windows: sessions are merged inside each map
-    partition before the shuffle, so a very active account ships sessions, not rows.
-    Anonymous rows are left out. Columns: ``user_id, session_start, session_end,
-    n_queries``.
+    ``queries``: one row per query, ``(user_id, issued_at)``; anonymous rows are left out.
+    Days are worked on apart, so that a very active account is spread over many tasks.
     """
-    named = log.filter(F.col("user_id").isNotNull()).dropDuplicates(["query_id"])
+    named = queries.filter(F.col("user_id").isNotNull())
     # A session window of g minutes spans [t, t + g); two queries exactly g apart
     # touch and Spark merges touching windows, so a gap of exactly g stays inside.
-    sessions = named.groupBy("user_id", F.session_window("issued_at", f"{gap_minutes} minutes").alias("s")).agg(
-        F.min("issued_at").alias("session_start"),
-        F.max("issued_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_queries"),
+    window = F.session_window("issued_at", f"{gap_minutes} minutes")
+    stretches = named.groupBy("user_id", utc_date(F.col("issued_at")).alias("day"), window).agg(
+        F.min("issued_at").alias("session_start"), F.max("issued_at").alias("session_end"), F.count(F.lit(1)).alias("n_queries")
     )
-    return sessions.select("user_id", "session_start", "session_end", "n_queries")
+    return stretches.select("user_id", "session_start", "session_end", "n_queries")
+
+
+def merge_activity(stretches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from stretches of activity, which may overlap and come from any number of runs."""
+    start, gap = F.unix_micros("session_start"), gap_minutes * 60_000_000
+    by_start = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    earlier = F.max(F.unix_micros("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opened = stretches.withColumn("opens", F.when(start - earlier <= gap, 0).otherwise(1))
+    numbered = opened.withColumn("session", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_queries").alias("n_queries")
+    ).drop("session")
+
+
+def query_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's queries grouped into sessions split by more than ``gap_minutes`` idle.
+
+    Every day's stretches of activity are found first, many for each task; what is then
+    merged per user is a few rows a day, however many queries an account sends. Columns:
+    ``user_id, session_start, session_end, n_queries``.
+    """
+    return merge_activity(session_activity(log.dropDuplicates(["query_id"]), gap_minutes), gap_minutes)

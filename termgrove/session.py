@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on: UTC for all timestamps, AQE for runtime re-planning
-# (partition coalescing, skew-join splitting, broadcast conversion by measured size).
+# (partition coalescing, skew-join splitting, broadcast conversion by measured size),
+# streaming state on disk instead of in memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -7,9 +7,10 @@ row is lost for being late.
 * :class:`QueryScorer` scores each micro-batch against a fixed stored index and
   appends the hits of that batch (its own folder, committed last), so a restart
   neither loses nor repeats a query's hits.
-* :class:`LogAccumulator` keeps the de-duplicated rows per batch; the window counts,
-  hourly trends and sessions are then computed over every committed row, so late
-  rows (any delay) land in their windows and sessions.
+* :class:`LogAccumulator` keeps the de-duplicated rows per batch; hourly trends and other
+  reports are then computed over every committed row, so late rows (any delay) count.
+
+Window counts and sessions have a state of their own, see :mod:`termgrove.streaming.log_state`.
 """
 
 from __future__ import annotations
