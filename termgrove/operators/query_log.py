@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.text import normalized_query, query_words
 from termgrove.functions.times import utc_date, utc_hour
 from termgrove.operators.search import query_word_table, score_texts, top_k
+from termgrove.session import cut_lineage
 
 
 def unique_queries(log: DataFrame) -> DataFrame:
@@ -177,3 +178,31 @@ def query_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ``user_id, session_start, session_end, n_queries``.
     """
     return merge_activity(session_activity(log.dropDuplicates(["query_id"]), gap_minutes), gap_minutes)
+
+
+def related_queries(log: DataFrame, k: int = 5, min_users: int = 2) -> DataFrame:
+    """For each query, the ``k`` others whose users overlap most with its own.
+
+    ``share`` is the number of users who sent both, ``n_users``, over those who sent either.
+    Anonymous rows are left out. Columns: ``query, rank, related, n_users, share``.
+
+    Pairs of queries come about per user, as the square of the queries that a user sent. The
+    most active account would make most of them, for nothing: a pair needs a second user,
+    who brings it up as well. So that account's pairs are not listed; whether it sent both
+    queries is looked up for the pairs of all others.
+    """
+    sent = log.where("user_id IS NOT NULL").select("user_id", normalized_query(F.col("query")).alias("query")).dropna().distinct().transform(cut_lineage)
+    busiest = sent.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").select("user_id").first()
+    top = F.col("user_id") == F.lit(busiest["user_id"] if busiest else None)
+    users = sent.groupBy("query").agg(F.count("*").alias("n_senders"), F.max(F.coalesce(top, F.lit(False)).cast("int")).alias("by_top")).transform(cut_lineage)
+    others = sent.where(~top)
+    pairs = others.join(others.withColumnRenamed("query", "related"), "user_id").where("query < related")
+    shared = pairs.groupBy("query", "related").agg(F.count("*").alias("n_shared"))
+    related_users = users.toDF("related", "related_senders", "related_by_top")
+    n_users = F.col("n_shared") + F.col("by_top") * F.col("related_by_top")
+    counted = shared.join(users, "query").join(related_users, "related").withColumn("n_users", n_users).where(F.col("n_users") >= min_users)
+    counted = counted.withColumn("share", F.col("n_users") / (F.col("n_senders") + F.col("related_senders") - F.col("n_users")))
+    ends = F.array(F.struct("query", "related"), F.struct(F.col("related").alias("query"), F.col("query").alias("related")))
+    both_ways = counted.select(F.inline(ends), "n_users", "share")
+    best = top_k(both_ways, ["query"], [F.desc("share"), F.desc("n_users"), F.asc("related")], k)
+    return best.select("query", F.col("rank").cast("int"), "related", "n_users", "share")

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.functions.times import utc_date
 from termgrove.functions.weights import idf
+from termgrove.operators.joins import checked_side
 from termgrove.operators.search import top_k
+from termgrove.operators.tokenize import tokenize_lines
 
 
 def document_lengths(documents: DataFrame, lines: DataFrame, counts: DataFrame) -> DataFrame:
@@ -150,3 +153,18 @@ def length_quantiles(lengths: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99
     return summary.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.v").cast("long").alias("n_tokens_est")
     )
+
+
+def search_facets(versions: DataFrame, lines: DataFrame, words: DataFrame) -> DataFrame:
+    """Matching files of each query by collection and month of last change, with all totals.
+
+    ``versions``: current files ``(file_id, collection, modified_at)``; ``lines``: their
+    lines ``(file_id, line)``; ``words``: ``(query_id, term)``. A null collection or month
+    stands for all. Columns: ``query_id, collection, month, n_files``.
+    """
+    matches = tokenize_lines(lines, "file_id").distinct().join(checked_side(words.distinct()), "term").select("query_id", "file_id").distinct()
+    month = F.trunc(utc_date(F.col("modified_at")), "month").alias("month")
+    counted = matches.join(versions.select("file_id", "collection", month), "file_id").groupBy("query_id", "collection", "month").agg(F.count("*").alias("n"))
+    # Totals are made from these few counts, not from the files.
+    sets = [["query_id", "collection", "month"], ["query_id", "collection"], ["query_id", "month"], ["query_id"]]
+    return counted.groupingSets(sets, "query_id", "collection", "month").agg(F.sum("n").alias("n_files"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators import evaluation, feedback, hit_lines, learning, query_log, similarity, spelling, stats
+from termgrove.functions.text import query_words
+from termgrove.operators import evaluation, feedback, history, hit_lines, learning, phrases, query_log, similarity, spelling, stats
 from termgrove.operators import search as search_ops
 from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
@@ -247,6 +248,11 @@ def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.length_quantiles(document_lengths(spark, tables_dir))
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that stand side by side far more often than chance."""
+    return phrases.collocations(CorpusIndex.from_tables(spark, tables_dir).lines.select("line"))
+
+
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms entering the vocabulary on each day of file arrival."""
     files, lines = corpus_feed(spark, tables_dir)
@@ -361,6 +367,16 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.spelling_suggestions(_log(spark, tables_dir), document_frequency(spark, tables_dir))
 
 
+def query_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the corpus and number of hits at the moment that each query was asked."""
+    return history.replay_query_log(*corpus_feed(spark, tables_dir), _log(spark, tables_dir))
+
+
+def related_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each query, the five others whose users overlap most with its own."""
+    return query_log.related_queries(_log(spark, tables_dir))
+
+
 # --- saved queries --------------------------------------------------------------------
 
 
@@ -375,6 +391,13 @@ def search_hit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_lines.search_hit_lines(idx.tfidf, idx.lines, saved_queries(spark, tables_dir))
 
 
+def search_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching files of the saved queries by collection and month of last change."""
+    idx = CorpusIndex.from_tables(spark, tables_dir)
+    words = saved_queries(spark, tables_dir).select("query_id", F.explode(query_words(F.col("query"))).alias("term"))
+    return stats.search_facets(idx.versions, idx.lines.select("file_id", "line"), words)
+
+
 def search_job_query_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword search, feedback search and older-index search for all saved queries."""
     index = CorpusIndex.from_tables(spark, tables_dir).tfidf
@@ -544,3 +567,8 @@ def run_query_log_validation_job(spark: SparkSession, tables_dir: str) -> DataFr
 def run_merged_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged current and legacy index as written, ordered by term."""
     return jobs.merged_index_job(spark, tables_dir, fresh_work_path(spark, "merged"))
+
+
+def run_phrase_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold the words of a logged query as a phrase, as written by the job."""
+    return jobs.phrase_search_job(spark, tables_dir, fresh_work_path(spark, "phrases"))

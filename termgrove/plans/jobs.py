@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from termgrove.functions.text import fold_case
 from termgrove.operators import feedback
 from termgrove.operators import search as search_ops
-from termgrove.operators.query_log import flagged_rows
+from termgrove.operators.phrases import phrase_search
+from termgrove.operators.query_log import flagged_rows, unique_queries
 from termgrove.operators.weights import term_frequency, weighted_postings
 from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.plans.incremental import document_counts, file_counts, updated_file_counts, updated_postings
@@ -99,6 +100,14 @@ def batch_search_job(spark: SparkSession, index_root: str, queries_dir: str, out
     return spark.read.parquet(output_path)
 
 
+def phrase_search_job(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
+    """Look up every logged query as a phrase in one run; write ``(query, doc_id, occurrences)`` as a table."""
+    idx = CorpusIndex.from_tables(spark, input_dir)
+    texts = unique_queries(read_table(spark, input_dir, "search_log")).select(F.col("norm_query").alias("query")).dropna().distinct()
+    phrase_search(idx.lines, idx.counts, texts).write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def incremental_index_update(spark: SparkSession, input_dir: str, index_root: str, to_time: str) -> StoredIndex:
     """Bring the stored index, however it was built, to the feed time ``to_time``.
 

@@ -1,11 +1,14 @@
-"""Spelling suggestions, best lines and alerts on small built rows."""
+"""Queries, saved or logged, on small built rows."""
 
 from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
 
+from termgrove.operators.history import replay_query_log
 from termgrove.operators.hit_lines import search_hit_lines
+from termgrove.operators.phrases import phrase_search
+from termgrove.operators.query_log import related_queries
 from termgrove.operators.spelling import spelling_suggestions
 from termgrove.streaming.alerts import AlertWriter
 from termgrove.streaming.feed_index import FEED_SCHEMA, feed_stream, start_feed_indexing
@@ -85,3 +88,48 @@ def test_alerts_survive_restarts_and_come_in_any_order(spark, tmp_path):
         found = writer.alerts().collect()
         assert sorted((r.query_id, r.file_id, r.n_words) for r in found) == expected
         assert {(r.file_id, r.path, r.arrived_at) for r in found} == {(f[0], f[1], f[4]) for f in feed if f[0] in (1, 2, 6, 7)}
+
+
+def test_phrases_overlap_and_run_over_line_ends(spark):
+    lines = [("d", 1, 0, "a a a"), ("d", 1, 9, None), ("d", 1, 20, "b, c"), ("d", 2, 0, "b"), ("d", 2, 5, "  "), ("e", 3, 0, "a\rb A"), ("e", 3, 7, "b")]
+    lines = spark.createDataFrame(lines, "doc_id string, file_id long, byte_offset long, line string")
+    counts = spark.createDataFrame([("b", "d", 2), ("b", "e", 2)], "term string, doc_id string, term_count long")
+    texts = spark.createDataFrame([("a a",), ("a b",), ("b c",), ("b",), ("b , c",), ("a b a b",), ("c b",), ("b,",)], "query string")
+    found = {(r.query, r.doc_id): r.occurrences for r in phrase_search(lines, counts, texts).collect()}
+    assert found == {("a a", "d"): 2, ("a b", "d"): 1, ("a b", "e"): 2, ("b", "d"): 2, ("b", "e"): 2, ("b , c", "d"): 1, ("a b a b", "e"): 1}
+
+
+def test_replay_sees_late_and_replaced_versions(spark):
+    at = lambda hour: datetime(2026, 1, 1, hour)
+    feed = [
+        (1, "/corpus/a/x", "create", at(1), at(1)),
+        (2, "/corpus/a/x", "modify", at(4), at(4)),
+        (3, "/corpus/a/x", "modify", at(2), at(6)),  # late: never current
+        (4, "/corpus/b/x", "create", at(3), at(5)),
+        (5, "/corpus/b/y", "create", at(1), at(2)),
+        (6, "/corpus/b/y", "delete", at(7), at(7)),
+        (7, "/corpus/b/.y", "create", at(1), at(1)),
+    ]
+    words = {1: "red", 2: "blue", 3: "green", 4: "red", 5: "red", 7: "red"}
+    lines = spark.createDataFrame([(i, n, w) for i, w in words.items() for n in (0, 0)], "file_id long, byte_offset long, line string")
+    log = [(h, datetime(2026, 1, 1, h), "RED green") for h in range(9)] + [(3, at(3), "RED green"), (20, at(5), None), (21, at(5), "blue")]
+    log = spark.createDataFrame(log, "query_id long, issued_at timestamp, query string")
+    found = {r.query_id: (r.n_docs, r.n_hits) for r in replay_query_log(spark.createDataFrame(feed + feed[:1], FEED_SCHEMA), lines, log).collect()}
+    assert found == {0: (0, 0), 1: (1, 1), 2: (2, 2), 3: (2, 2), 4: (2, 1), 5: (2, 2), 6: (2, 2), 7: (1, 1), 8: (1, 1), 20: (2, 0), 21: (2, 1)}
+
+
+def test_related_queries_equal_a_comparison_of_all(spark):
+    rng = random.Random(8)
+    rows = [(99, f"q{i}") for i in range(30)]  # one account that sends everything
+    rows += [(rng.choice([None, *range(12)]), f" Q{min(int(rng.expovariate(0.2)), 29)} ") for _ in range(250)]
+    senders = {}
+    for user, query in rows:
+        if user is not None:
+            senders.setdefault(query.strip().lower(), set()).add(user)
+    expected = set()
+    for query, own in senders.items():
+        shared = [(len(own & users) / len(own | users), len(own & users), q) for q, users in senders.items() if q != query and len(own & users) > 1]
+        best = sorted(shared, key=lambda s: (-s[0], -s[1], s[2]))[:5]
+        expected |= {(query, rank, q, n, round(share, 9)) for rank, (share, n, q) in enumerate(best, 1)}
+    found = related_queries(spark.createDataFrame(rows, "user_id long, query string")).collect()
+    assert {(r.query, r.rank, r.related, r.n_users, round(r.share, 9)) for r in found} == expected
