@@ -81,15 +81,18 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; ``n_chars``, if there, is counted anew.
 
-    All rows and columns stay. A null text comes back empty.
+    All columns stay, and all rows unless ``drop_emptied`` is set: then documents go of which
+    no more than blanks is left. A null text comes back empty.
     """
     plain = docs.select("doc_id", "text")
     bitmaps = repeated_line_bitmaps(plain, min_chars, min_documents)
     numbered = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns]).alias("row"))
     cut = keep_lines(numbered, bitmaps).withColumn("text", F.array_join("kept", "\n"))
+    if drop_emptied:
+        cut = cut.where((F.size("kept") == F.size("lines")) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cut.select(*[new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns])
 

@@ -33,7 +33,6 @@ from termgrove.sources.tables import read_table
 
 THRESHOLD = 0.7
 TRAINING_ROWS = 12_000
-MAX_WEIGHTS = 20_000
 MEMO_WORDS = 1 << 18
 
 #: Signs and the letters that they stand in for.
@@ -49,6 +48,7 @@ _AFTER = "".join(set(_EDGES) - set("$@"))
 _SIGN_RUN = re.compile(r"^[$@!|]{2,}|[$@]{2,}$")
 _INSIDE = re.compile(r"[^\W\d_][^\w]*+(?:(?<=[@$!|+(*#.,'/\\-])|[0-9_][0-9@$!|+(*#._,'/\\-]*+)[^\W\d_]|(.)\1\1|^[0-9@$!|+(]+[^\W\d_]|[^\W\d_][0-9@$!|+(]+$")
 _LONG_RUN = re.compile(r"(.)\1{8,}", re.DOTALL)
+_JOINTS = re.compile(r"(?:[^\w@$!|+(*#]|_)+")  # marks that join words; look-alikes and masks stay in theirs
 _DOUBLE = re.compile(r"(.)\1+", re.DOTALL)
 _COST_SIGN, _COST_MASK, _COST_DROP = -1.0, -1.0, -0.5
 _COST_KNOWN = math.log(1e-4)  # a known word is taken for one in ten thousand
@@ -138,14 +138,21 @@ def word_features(word: str) -> list[str]:
     """The word and its first letters, so that inflected forms share weight.
 
     Doubled letters count once, as doubling is a disguise too; a word that has some
-    (``=``) also stands for itself.
+    (``=``) also stands for itself. Words of two characters stand for themselves only, and
+    single characters for nothing: insults that are set apart would lend them weight.
     """
     if len(word) < 3:
-        return []
+        return [word] if len(word) == 2 else []
     single = _DOUBLE.sub(r"\1", word)
     return [single, *(single[:n] + "~" for n in (4, 5, 6) if len(single) > n), *([word + "="] if single != word else [])]
 
 
+def joined_words(word: str) -> list[str]:
+    """The parts of a word that marks join, such as ``such-an-idiot``; none if it is a single one."""
+    parts = [part for part in _JOINTS.split(word) if part]
+    return parts if len(parts) > 1 else []
+
+
 @dataclass
 class ToxicityModel:
     """Everything that scoring needs; its size has a bound that doesn't depend on the corpus."""
@@ -167,7 +174,12 @@ class ToxicityModel:
         return max((self.weights.get(f, 0.0) for f in word_features(word)), default=0.0)
 
     def word_weight(self, word: str) -> float:
-        return self.plain_weight(plain_word(word, self.letters))
+        """Weight of a word; marks inside may be disguise or part its words, whichever weighs more."""
+        whole, parts = plain_word(word, self.letters), joined_words(word)
+        readings = [self.plain_weight(whole), sum(self.plain_weight(plain_word(part, self.letters)) for part in parts)]
+        if sum(len(part) == 1 for part in parts) > 2:  # letters set apart, perhaps after another word
+            readings.append(sum(map(self.plain_weight, self.letters.cut_words(whole, self.known_endings))))
+        return max(readings)
 
     def spaced_weight(self, run: str) -> float:
         """Sum of the weights of all words in a run of letters that stood apart."""
@@ -240,22 +252,22 @@ def in_training(doc_id: Column) -> Column:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents, picked evenly by a hash of their ids.
 
-    Letter triples are counted over all documents. Weights are kept for the
-    ``MAX_WEIGHTS`` words and word beginnings that tell most. A weight is the log ratio of
+    Letter triples are counted over all documents. Every word and word beginning that is more
+    frequent in toxic documents has a weight, so the sample bounds their number. It is the log ratio of
     the shares of toxic and clean documents, times the probability that the difference is
     real: its likelihood ratio, against prior odds of one to the root of the number of
-    words, as new words come about with the root of a text's length. Without labels every
-    score is the same low one.
+    words, as new words come about with the root of a text's length. Labels other than 0 and
+    1 are left out; without any, every score is the same low one.
     """
     model = ToxicityModel(letter_triples(docs))
-    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     picked = known.where(in_training(F.col("doc_id"))).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
     content = pickle.dumps(model)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, found, rows = pickle.loads(content).letters, {0: Counter(), 1: Counter()}, Counter()
-        plain = functools.lru_cache(maxsize=1 << 15)(lambda word: tuple(word_features(plain_word(word, letters))))
+        plain = functools.lru_cache(maxsize=1 << 15)(lambda word: tuple({f for part in (word, *joined_words(word)) for f in word_features(plain_word(part, letters))}))
         for batch in batches:
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
                 rows[toxic] += 1
@@ -279,8 +291,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
 
     evidence = gain(F.col("bad"), bad, overall) + gain(F.col("good"), good, overall) + gain(bad - F.col("bad"), bad, 1 - overall) + gain(good - F.col("good"), good, 1 - overall)
     weight = F.log(share_bad / share_good) / (1 + math.sqrt(totals["features"]) * F.exp(-evidence))
-    telling = counts.where("feature <> '' AND bad > 0").where(share_bad > 3 * share_good).select("feature", weight.alias("weight"), evidence.alias("evidence"))
-    weights = {r["feature"]: r["weight"] for r in telling.orderBy(F.desc("evidence"), "feature").limit(MAX_WEIGHTS).collect()}
+    telling = counts.where("feature <> '' AND bad > 0").where(share_bad > 3 * share_good).select("feature", weight.alias("weight"))
+    weights = {r["feature"]: r["weight"] for r in telling.collect()}
     model = ToxicityModel(model.triples, weights)
     model.curve = _fit_curve(*_training_points(sample, model))
     return model

@@ -23,3 +23,12 @@ def test_odd_documents_pass_all_stages(spark, small_tables, rows):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_tables).checkpoint()
     assert docs.count() == len(rows)
+
+
+def test_documents_of_repeated_lines_go(spark, small_tables):
+    """Made-up documents: all but the last consist of lines that others have too."""
+    shared = "\n".join(f"This is line number {i} of a text that is copied." for i in range(6))
+    rows = [(i, shared + ("\n" if i % 2 else ""), "en", "a", 9) for i in range(9)] + [(20, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, small_tables).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(8, shared), (20, "")]

@@ -38,12 +38,28 @@ def test_stretched_and_doubled_insults_have_weight(model):
     assert model.word_weight("this.is,a-" * 5000) == 0
 
 
+def test_marks_between_words_part_them(model):
+    insult = model.word_weight("idiot")
+    for word in ("hello,idiot", "the.idiot", "you/idiot", "such-an-idiot", "hello,id1ot", "oh,i.d.i.o.t"):
+        assert model.word_weight(word) >= insult > 1, word
+    assert model.word_weight("such-an-hour") == model.word_weight("don't") == 0
+
+
+def test_insults_of_two_characters_count(spark):
+    """Made-up labels: one short word marks the toxic documents."""
+    rows = [(i, f"그 사람 은 {'병신' if i % 4 == 0 else '친구'} 이다 {i % 7}") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows] + [(9, 5)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = toxicity_scores(docs, train_toxicity_model(docs, labels)).where("held_out").collect()
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in found) and len(found) > 100
+
+
 def test_disguised_insults_count(spark, model):
     clean = "the and of that with this from are was in the edge of thing " * 4
-    texts = [clean + "stupid trash loser", clean + "$tupid tr4sh l0ser", clean + "s t u p i d tra$h looooser", clean, "", None]
+    texts = [clean + "stupid trash loser", clean + "$tupid tr4sh l0ser", clean + "s t u p i d tra$h looooser", clean, "", None, clean + "so,stupid and,trash an-idiot"]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
     found = {r.doc_id: r.predicted for r in toxicity_scores(docs, model).collect()}
-    assert found == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+    assert found == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1}
 
 
 def test_every_word_of_a_spaced_text_counts(model):
