@@ -24,8 +24,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of texts that three documents or more share, but for one."""
-    return drop_repeated_lines(docs)
+    """Take lines out of texts that three documents or more share, but for one; drop documents that this empties."""
+    return drop_repeated_lines(docs, drop_emptied=True)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
