@@ -5,9 +5,10 @@ run of letters and digits is given the smallest encoding it fits (hexadecimal, b
 capitals and digits, letters and digits, base 64) and put to three tests of even
 randomness there: chi-squared over the alphabet, the number of runs above and below its
 middle, and the correlation of neighbours. A small p-value says that the string is
-ordinary; what can't be called ordinary is reported. Strings without digits are mostly
-words, which these tests tell too weakly from random letters. They are tested by how
-likely their letters follow each other in the documents.
+ordinary; what can't be called ordinary is reported. These tests tell words too weakly
+from random letters. A fourth one asks how likely the letters follow each other in the
+documents, and how seldom letters and digits take turns: it marks file names and paths as
+ordinary. Strings without digits are judged by the order of their letters alone.
 
 Short strings are easily called either way, so the level is set for each length class
 over all documents by the Benjamini-Hochberg rule: of the strings called ordinary, no
@@ -48,6 +49,9 @@ _ENCODINGS = [
 ] + [{c: i for i, c in enumerate(_UPPER + _LOWER + _DIGITS + tail)} for tail in ("+/", "-_")]
 _DIGIT = re.compile(r"[0-9]")
 _MARKS = re.compile(r"[+/_-]+")
+_PLAIN = re.compile(r"[^+/_-]{%d,}" % MIN_RANDOM)
+_HEX_DIGITS = re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9a-f]{%d,}|[0-9A-F]{%d,})" % (MIN_RANDOM, MIN_RANDOM))
+_LETTER_RUN = re.compile(r"[a-z]{3,}")
 _PARTS = [re.compile(r"[^+/]{%d,}" % MIN_RANDOM), re.compile(r"[^_-]{%d,}" % MIN_RANDOM)]
 _BINS = 64
 _SIZES = 13  # length classes; those of strings without digits follow
@@ -86,11 +90,28 @@ def randomness(text: str) -> float | None:
     return min(1.0, 3 * min(p_even, p_runs, p_follow))
 
 
+def kind_changes(text: str) -> float:
+    """The p-value that random characters change so seldom between small letters, capitals and digits.
+
+    Marks belong to base 64 only, so a string with marks counts as drawn from all three kinds.
+    """
+    plain = _MARKS.sub("", text)
+    kinds = [c.isdigit() + 2 * c.isupper() for c in plain]
+    sizes = [size for kind, size in ((0, 26), (1, 10), (2, 26)) if kind in kinds or plain != text]
+    change, n = 1 - sum(s * s for s in sizes) / sum(sizes) ** 2, len(plain) - 1
+    turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    if len(sizes) < 2 or n < 1:
+        return 1.0
+    if n > 500:
+        return 0.5 * math.erfc((n * change - turns) / math.sqrt(2 * n * change * (1 - change)))
+    return min(1.0, sum(math.comb(n, k) * change**k * (1 - change) ** (n - k) for k in range(turns + 1)))
+
+
 class LetterOrder:
     """How likely letters follow two others in the documents, and what random letters would reach."""
 
     def __init__(self, triples: np.ndarray):
-        counts = (triples.reshape(27, 27, 27)[1:, 1:, 1:] - 1).clip(min=0) + 0.05  # less one, so that a string doesn't vouch for itself
+        counts = triples.reshape(27, 27, 27)[1:, 1:, 1:] + 0.05
         log = np.log(counts / counts.sum(axis=2, keepdims=True))
         self.log, self.mean, self.spread = log.tolist(), float(log.mean()), max(float(log.std()), 1e-6)
 
@@ -100,9 +121,38 @@ class LetterOrder:
         if len(codes) < MIN_RANDOM * 3 // 4:
             return None
         reached = sum(self.log[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
-        n = len(codes) - 2
+        return self._chance(reached, len(codes) - 2)
+
+    def wording(self, text: str) -> float:
+        """The same for the runs of letters in a string that also has other characters; 1 if there are none."""
+        reached, n = 0.0, 0
+        for run in _LETTER_RUN.findall(text.lower()):
+            codes = [ord(c) - 97 for c in run]
+            reached += sum(self.log[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+            n += len(codes) - 2
+        return self._chance(reached, n) if n else 1.0
+
+    def _chance(self, reached: float, n: int) -> float:
         return 0.5 * math.erfc((reached - n * self.mean) / (self.spread * math.sqrt(2 * n)))
 
+    def judge(self, text: str) -> float | None:
+        """The p-value that counts for a string: small if it is ordinary, None if it can't be tested.
+
+        Hexadecimal digits with marks, as in a UUID, and groups of equal length, as in a licence
+        key, are tested without the marks between them.
+        """
+        if not _DIGIT.search(text):
+            return self.randomness(text)
+        if _HEX_DIGITS.fullmatch(plain := _MARKS.sub("", text)):
+            return randomness(plain)
+        if len({len(part) for part in _MARKS.split(text)}) == 1:
+            text = plain
+        even = randomness(text)
+        if even is None:
+            return None
+        both = max(self.wording(text) * kind_changes(text), 1e-300)
+        return min(even, both * (1 - math.log(both)))  # Fisher's way to join two p-values
+
 
 def long_strings(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the strings to test.
@@ -128,6 +178,16 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _judged(order: LetterOrder, text: str, start: int, end: int) -> list[tuple[int, int, float]]:
+    """``(start, end, p-value)`` of a string or, if it is ordinary as a whole, of the long parts between its marks."""
+    p = order.judge(text[start:end])
+    if p is None or p < FALSE_SHARE:
+        parts = [(*m.span(), order.judge(m[0])) for m in _PLAIN.finditer(text, start, end)]
+        if tested := [part for part in parts if part[2] is not None]:
+            return tested
+    return [] if p is None else [(start, end, p)]
+
+
 def _scan(order: LetterOrder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sized_slices(batches, "text"):
         known, tested = [], []
@@ -138,12 +198,9 @@ def _scan(order: LetterOrder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             for start, end in long_strings(text or ""):
                 if any(s <= start and end <= e for s, _, e in spans):
                     continue
-                string = text[start:end]
-                digits = _DIGIT.search(string)
-                if (p := randomness(string) if digits else order.randomness(string)) is None:
-                    continue
-                size = min(_SIZES - 1, int(math.log2(len(string) / MIN_RANDOM) * 2)) + (0 if digits else _SIZES)
-                own.append({"start": start, "end": end, "size": size, "bin": min(_BINS - 1, int(-4 * math.log10(max(p, 1e-300))))})
+                for s, e, p in _judged(order, text, start, end):
+                    size = min(_SIZES - 1, int(math.log2((e - s) / MIN_RANDOM) * 2)) + (0 if _DIGIT.search(text, s, e) else _SIZES)
+                    own.append({"start": s, "end": e, "size": size, "bin": min(_BINS - 1, int(-4 * math.log10(max(p, 1e-300))))})
             tested.append(own)
         kinds = [pa.list_(pa.struct([(n, pa.int32()) for n in names])) for names in (("start", "kind", "end"), ("start", "end", "size", "bin"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, kinds[0]), pa.array(tested, kinds[1])], names=["doc_id", "known", "tested"])
@@ -176,7 +233,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     empty texts have no spans; rows without a ``doc_id`` and repeated rows are scanned like others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(texts.mapInArrow(functools.partial(_scan, LetterOrder(letter_triples(docs))), f"doc_id long, known {_SPAN}, tested {_TESTED}"))
+    short = docs.select(F.regexp_replace("text", _LONG.pattern, " ").alias("text"))  # so that a key with many copies doesn't vouch for itself
+    found = cut_lineage(texts.mapInArrow(functools.partial(_scan, LetterOrder(letter_triples(short))), f"doc_id long, known {_SPAN}, tested {_TESTED}"))
     levels = ordinary_levels(found)
     ordinary = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]) if levels else F.expr("map(-1, 0)")
     random = F.transform(

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import uuid
 
 import pytest
 
@@ -77,3 +78,26 @@ def test_documents_table(spark, folder, request):
         assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(k == kind for _, k, _ in spans) for kind in range(3))
         assert set(filter(None, joined.split(","))) <= set(row.spans.split(","))
+
+
+def test_file_names_and_paths_are_ordinary_but_keys_and_uuids_are_not(spark, small_tables):
+    rng = random.Random(11)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = "report final user draft index page photo summary letter invoice meeting notes budget image backup project team archive contract".split()
+    names = ["_".join([*rng.choices(words, k=3), str(rng.randrange(2000, 2030))]) for _ in range(1000)]
+    paths = ["/".join([*rng.choices(words, k=4), str(rng.randrange(10, 99))]) for _ in range(1000)]
+    uuids = [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(100)]
+    keys = ["".join(rng.choices(alphabet, k=rng.choice([24, 40]))) for _ in range(100)]
+    in_paths = [f"team/archive/{key}/page" for key in keys]
+    built = [s for s in names + paths + uuids + keys + in_paths]
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").union(
+        spark.createDataFrame([(-1 - i, f"see {s} there") for i, s in enumerate(built)], "doc_id long, text string")
+    )
+    spans = {r.doc_id: [tuple(s)[::2] for s in r.spans] for r in secret_spans(docs).where("doc_id < 0").collect()}
+    found = [spans[-1 - i] for i in range(len(built))]
+    whole = [s == [(4, 4 + len(b))] for s, b in zip(found, built)]
+    assert sum(map(bool, found[:1000])) < 20
+    assert sum(map(bool, found[1000:2000])) < 20
+    assert sum(whole[2000:2100]) > 95
+    assert sum(whole[2100:2200]) > 95
+    assert sum(map(bool, found[2200:])) > 95
