@@ -39,8 +39,8 @@ _N_WORDS = r"size(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0))"
 class ItemIndex:
     """One block of benchmark items: their representatives and all their shingles."""
 
-    def __init__(self, item_ids: list[int], sets: list[np.ndarray], percent: int):
-        self.item_ids, self.percent = np.array(item_ids, dtype=np.int64), percent
+    def __init__(self, item_ids: list[int | None], sets: list[np.ndarray], percent: int):
+        self.item_ids, self.percent = pa.array(item_ids, pa.int64()), percent
         self.sizes = np.array([len(own) for own in sets], dtype=np.int64)
         picked = [self._representatives(own) for own in sets]
         self.probes, self.probe_items = self._sorted(picked)
@@ -87,7 +87,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
     ``n_shared`` of the item's ``n_item`` distinct ``width``-word shingles (A-Z in lower
     case) are in the document, at least ``percent`` in a hundred. An item of fewer words
     can't be told from chance and is left to :func:`contained_short_items`. Null and empty
-    ones are left out. Repeated rows on either side give repeated results. Columns other than ``doc_id`` and ``text``, and
+    ones are left out. Repeated rows on either side give repeated results; an item without an id is reported with a null.
+    The benchmark passes through the driver in blocks, each of which costs a scan of the documents: it is
+    meant for up to some ten million words. Columns other than ``doc_id`` and ``text``, and
     ``item_id`` and ``text``, are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -99,11 +101,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
 
 def _item_blocks(benchmark: DataFrame, percent: int, width: int) -> Iterator[ItemIndex]:
     """Stream the query set through in blocks of about ``BLOCK_SHINGLES`` shingles."""
-    ids: list[int] = []
+    ids: list[int | None] = []
     sets: list[np.ndarray] = []
     held = 0
     for item_id, text in benchmark.where(F.expr(_N_WORDS) >= width).select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        ids.append(item_id if item_id is not None else -1)
+        ids.append(item_id)
         sets += shingle_sets(pa.array([text], pa.string()), width)
         held += len(sets[-1])
         if held >= BLOCK_SHINGLES:
@@ -127,7 +129,7 @@ def _search(texts: DataFrame, index: ItemIndex, width: int) -> DataFrame:
                 shared.append(own_shared)
             if rows:
                 item = np.concatenate(items)
-                columns = [batch.column("doc_id").take(pa.array(rows)), pa.array(index.item_ids[item]), pa.array(np.concatenate(shared)), pa.array(index.sizes[item])]
+                columns = [batch.column("doc_id").take(pa.array(rows)), index.item_ids.take(pa.array(item)), pa.array(np.concatenate(shared)), pa.array(index.sizes[item])]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "n_shared", "n_item"])
 
     return texts.mapInArrow(search, _FOUND)
@@ -141,20 +143,20 @@ def contained_short_items(docs: DataFrame, benchmark: DataFrame, width: int = WI
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = texts.sparkSession.createDataFrame([], _FOUND)
-    ids: list[int] = []
+    ids: list[int | None] = []
     keys: list[np.ndarray] = []
     for item_id, text in benchmark.where(F.expr(_N_WORDS).between(1, width - 1)).select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        ids.append(item_id if item_id is not None else -1)
+        ids.append(item_id)
         keys += shingle_sets(pa.array([text], pa.string()), width)
         if len(ids) >= BLOCK_SHINGLES:
-            found = found.unionByName(_search_sequences(texts, np.array(ids), np.concatenate(keys), width))
+            found = found.unionByName(_search_sequences(texts, pa.array(ids, pa.int64()), np.concatenate(keys), width))
             ids, keys = [], []
-    return found.unionByName(_search_sequences(texts, np.array(ids), np.concatenate(keys), width)) if ids else found
+    return found.unionByName(_search_sequences(texts, pa.array(ids, pa.int64()), np.concatenate(keys), width)) if ids else found
 
 
-def _search_sequences(texts: DataFrame, item_ids: np.ndarray, keys: np.ndarray, width: int) -> DataFrame:
+def _search_sequences(texts: DataFrame, item_ids: pa.Array, keys: np.ndarray, width: int) -> DataFrame:
     order = np.argsort(keys, kind="stable")
-    item_ids, keys = item_ids[order], keys[order]
+    item_ids, keys = item_ids.take(pa.array(order)), keys[order]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_slices(batches, "text"):
@@ -170,7 +172,7 @@ def _search_sequences(texts: DataFrame, item_ids: np.ndarray, keys: np.ndarray,
             count = np.searchsorted(keys, keys[first], side="right") - first
             items = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             none = pa.array(np.zeros(len(items), dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.repeat(rows, count))), pa.array(item_ids[items]), none, none], names=["doc_id", "item_id", "n_shared", "n_item"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.repeat(rows, count))), item_ids.take(pa.array(items)), none, none], names=["doc_id", "item_id", "n_shared", "n_item"])
 
     return texts.mapInArrow(search, _FOUND)
 

@@ -97,7 +97,7 @@ def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def quality_report(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Counts and verdict of every row of ``docs``, each row being one document.
+    """Counts and verdict of every row of ``docs``.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
@@ -107,11 +107,13 @@ def quality_report(docs: DataFrame, host: str = "source", max_documents: int = M
     of the same ``host`` value hold (compared word by word, A-Z in lower case);
     ``kept``, false if ``base_failed`` or if under 30 % of the words are left without
     boilerplate. Null texts count as empty; documents with a null host are one host.
+    Rows with the same ``doc_id`` count as one document, rows without one each for themselves.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     found = cut_lineage(texts.mapInArrow(_statistics, _SCHEMA).withColumn("row", F.monotonically_increasing_id()))
-    lines = found.select("row", "host", F.inline("lines"))
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("row"))
+    lines = found.select("row", "host", document.alias("document"), F.inline("lines"))
+    frequent = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") > max_documents)
     lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
     n_words, lost_words = F.col("n_words"), F.coalesce("lost", F.lit(0))
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)

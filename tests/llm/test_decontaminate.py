@@ -63,6 +63,13 @@ def test_short_items_are_found_as_word_sequences(spark):
     assert found == [(1, 1, 0, 0), (1, 2, 0, 0), (1, 3, 0, 0), (3, 3, 0, 0), (5, 3, 0, 0)]
 
 
+def test_items_without_an_id_are_reported_without_one(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three four five"), (None, "six"), (-1, "two three")], "item_id long, text string")
+    assert [r.item_id for r in contained_items(docs, items).collect()] == [None]
+    assert {r.item_id for r in contained_short_items(docs, items).collect()} == {None, -1}
+
+
 def test_empty_tables(spark, tables):
     docs = spark.createDataFrame(tables[0], "doc_id long, text string")
     items = spark.createDataFrame(tables[1], "item_id long, text string")

@@ -62,6 +62,13 @@ def test_empty_table_and_missing_ids(spark):
     assert {r.n_dropped for r in line_dedup_report(docs).collect()} == {0}
 
 
+def test_rows_with_one_id_lose_their_own_lines_only(spark):
+    rows = [(1, LONG), (1, "an important line that nobody else has"), (2, LONG), (3, LONG)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, line_dedup_report(docs).collect())) == sorted(expected(rows))
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["", "", LONG, rows[1][1]]
+
+
 @pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
 def test_documents_table(spark, folder, request):
     tables = request.getfixturevalue(folder)

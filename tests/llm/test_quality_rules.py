@@ -16,7 +16,8 @@ def normal(line):
 
 
 def expected(rows):
-    documents = Counter((host, line) for _, text, host in rows for line in {normal(x) for x in (text or "").split("\n")})
+    holders = {(host, normal(x), (i,) if doc_id is None else doc_id) for i, (doc_id, text, host) in enumerate(rows) for x in (text or "").split("\n")}
+    documents = Counter(holder[:2] for holder in holders)
     for doc_id, text, host in rows:
         text = text or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
@@ -49,6 +50,14 @@ def test_report_equals_the_plain_version(spark):
     assert {r[7] for r in found} == {True, False} and any(r[8] and not r[6] and not r[7] for r in found)
 
 
+def test_repeated_rows_are_one_document(spark):
+    text = "\n".join(" ".join(f"w{i}{k}" for k in range(20)) for i in range(4))
+    copies = spark.createDataFrame([(1, text, "a")] * 12, "doc_id long, text string, source string")
+    assert {r.kept for r in quality_report(copies).collect()} == {True}
+    others = spark.createDataFrame([(i, text, "a") for i in range(12)], copies.schema)
+    assert {r.kept for r in quality_report(others).collect()} == {False}
+
+
 def test_empty_table(spark):
     assert quality_report(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
 
