@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import query_words
-from termgrove.operators import evaluation, feedback, history, hit_lines, learning, phrases, query_log, similarity, spelling, stats
+from termgrove.operators import evaluation, feedback, history, hit_lines, learning, phrases, posting_pages, query_log, similarity, spelling, stats
 from termgrove.operators import search as search_ops
 from termgrove.operators.tokenize import tokenize_documents, tokenize_lines
 from termgrove.operators.weights import (
@@ -324,6 +324,12 @@ def ranked_search_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_ops.ranked_batch_search(index, _log(spark, tables_dir), 10)
 
 
+def paged_search_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every logged query, from stored pages of which only the promising are read."""
+    pages = jobs.posting_pages_job(spark, tables_dir, fresh_work_path(spark, "pages"))
+    return posting_pages.ranked_page_search(pages, _log(spark, tables_dir), 10)
+
+
 def zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged queries matching no document, with how often they were asked."""
     vocabulary = CorpusIndex.from_tables(spark, tables_dir).counts.select("term")

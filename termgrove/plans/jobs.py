@@ -9,6 +9,7 @@ stage fails the job.
   lines sorted byte-wise by key.
 * :func:`index_build_job` stores the searchable Parquet index with ``N`` and the
   document list (see :mod:`termgrove.plans.index_store`).
+* :func:`posting_pages_job` stores an index in pages that a ranked search can skip.
 * :func:`search_job` and :func:`batch_search_job` score one query or a query table
   against a stored index.
 * :func:`incremental_index_update` moves a stored index to a later feed time.
@@ -26,6 +27,7 @@ from termgrove.functions.text import fold_case
 from termgrove.operators import feedback
 from termgrove.operators import search as search_ops
 from termgrove.operators.phrases import phrase_search
+from termgrove.operators.posting_pages import posting_pages
 from termgrove.operators.query_log import flagged_rows, unique_queries
 from termgrove.operators.weights import term_frequency, weighted_postings
 from termgrove.plans.corpus_index import CorpusIndex
@@ -66,6 +68,13 @@ def tfidf_job(spark: SparkSession, input_dir: str, intermediate_path: str, outpu
     return weights
 
 
+def posting_pages_job(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
+    """Store the weights of a feed in pages for ranked searches, sorted by term; returns the stored pages."""
+    pages = posting_pages(CorpusIndex.from_tables(spark, input_dir).tfidf)
+    pages.repartitionByRange("term", "block").sortWithinPartitions("term", "block").write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def index_build_job(spark: SparkSession, input_dir: str, index_root: str, as_of: str | None = None) -> StoredIndex:
     """Build and store the index of the corpus (as of a feed time, or all of the feed)."""
     idx = CorpusIndex.from_tables(spark, input_dir, as_of)
