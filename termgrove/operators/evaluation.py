@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.text import query_words
 from termgrove.operators.ranking import global_rank
-from termgrove.operators.search import batch_search, ranking_score, rank_hits, top_k
+from termgrove.operators.search import batch_search, best_hits, ranking_score, rank_hits, top_k
 
 
 def topics(judgments: DataFrame) -> DataFrame:
@@ -203,13 +203,9 @@ def rocchio_search(
         .agg(F.sum("w").alias("w"))
         .filter(F.col("w") > 0)
     )
-    scored = (
-        query_vec.join(index.select("term", "doc_id", "tfidf"), "term")
-        .groupBy("topic_id", "doc_id")
-        .agg(F.sum(F.col("w") * F.col("tfidf")).alias("score"))
-        .filter(F.col("score") > 0)
-    )
-    return rank_hits(scored, ["topic_id"], k).select("topic_id", F.col("rank").cast("int"), "doc_id", "score")
+    weights = index.select("term", "doc_id", "tfidf").filter("tfidf > 0")
+    best = best_hits(weights, query_vec, k, query_col="topic_id", count_col="w")
+    return best.select("topic_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
 def judgment_agreement(judgments: DataFrame) -> DataFrame:
