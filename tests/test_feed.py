@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from termgrove.sources import feed
 
@@ -105,3 +106,15 @@ def test_version_history(tables):
     assert (x.n_versions, x.n_deletes, x.max_lag_seconds, x.live) == (3, 0, 27 * 3600, True)
     assert h["/corpus/a/gone.txt"].live is False and h["/corpus/a/gone.txt"].n_deletes == 1
     assert h["/corpus/a/_SUCCESS"].live is True
+
+
+def test_lines_of_a_file_are_dealt_in_stretches(spark):
+    versions = spark.createDataFrame([(f, f"/corpus/a/{f}", f"{f}") for f in range(3)], "file_id long, path string, doc_id string")
+    offsets = [0, 10, 10, 500, feed.STRETCH + 5, feed.STRETCH + 9]
+    lines = spark.createDataFrame([(f, o, f"line {o}") for f in range(3) for o in offsets], "file_id long, byte_offset long, line string").repartition(7)
+    near = feed.used_lines(versions, lines, feed.STRETCH)
+    assert sorted(map(tuple, near.collect())) == sorted(map(tuple, feed.used_lines(versions, lines).collect()))
+    assert near.count() == 15
+    stretch = F.floor(F.col("byte_offset") / feed.STRETCH)
+    tasks = near.withColumn("task", F.spark_partition_id()).groupBy("file_id", stretch).agg(F.count_distinct("task").alias("n"))
+    assert {r.n for r in tasks.collect()} == {1}
