@@ -38,7 +38,7 @@ def text_files_index_job(spark: SparkSession, folder: str, index_root: str) -> S
     counts = doc_word_count(tokenize_lines(lines))
     counts.select(F.col("doc_id").alias("path"), "doc_id", "term", "term_count").write.parquet(counts_path)
     n_docs = corpus_size(documents)
-    postings = weighted_postings(document_counts(spark.read.parquet(counts_path)), n_docs)
+    postings = weighted_postings(document_counts(spark.read.parquet(counts_path).repartitionByRange("term")), n_docs)
     save_index(postings, n_docs, documents, index_root, run, feed_time="")
     return load_index(spark, index_root)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from termgrove.operators.search import search
+from termgrove.operators.weights import weighted_postings
 from termgrove.plans import catalog, jobs
+from termgrove.plans.corpus_index import CorpusIndex
 from termgrove.plans.index_store import load_index
 from termgrove.sources.postings_text import read_postings
 
@@ -105,6 +107,11 @@ def test_counts_combine_before_the_shuffle(spark, small_tables):
     assert "partial_count" in plan
 
 
+def test_weights_need_one_shuffle_by_term(spark, small_tables):
+    idx = CorpusIndex.from_tables(spark, small_tables)
+    assert _plan(weighted_postings(idx.counts, idx.n_docs)).count("hashpartitioning(term") == 1
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark, small_tables):
     df = catalog.ranked_search_top_k(spark, small_tables)
     plan = df._jdf.queryExecution().sparkPlan().toString()
