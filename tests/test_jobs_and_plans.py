@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -112,6 +114,11 @@ def test_weights_need_one_shuffle_by_term(spark, small_tables):
     assert _plan(weighted_postings(idx.counts, idx.n_docs)).count("hashpartitioning(term") == 1
 
 
+def test_collection_weights_need_one_shuffle_by_term(spark, small_tables):
+    dealt = re.findall(r"hashpartitioning\([^)]*\bterm\b", _plan(catalog.collection_tfidf(spark, small_tables)))
+    assert len(dealt) == 1
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark, small_tables):
     df = catalog.ranked_search_top_k(spark, small_tables)
     plan = df._jdf.queryExecution().sparkPlan().toString()
