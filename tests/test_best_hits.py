@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
+from termgrove.operators import block_scores
 from termgrove.operators.search import best_hits, rank_hits, score_texts
 
 
@@ -31,3 +34,17 @@ def test_scores_are_summed_without_a_shuffle_of_their_own(spark):
     plan = best_hits(index, words, 5)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(doc_id" in plan
     assert "hashpartitioning(norm_query#" in plan and not any("norm_query" in line and "doc_id" in line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_no_row_is_held_for_each_query_and_document(spark):
+    index, words = _index_and_words(spark)
+    plan = best_hits(index, words, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("norm_query" in line and "doc_id" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_slices_of_scores_keep_the_smallest_ids_of_equal_ones(monkeypatch):
+    monkeypatch.setattr(block_scores, "SLICE_SCORES", 8)
+    ids, weights = ["d3", "d1", "d2", "d0"], [0.0000015, 0.0000024, 0.0000016, 0.0000014]  # 2, 2, 2 and 1 millionths
+    rows = pa.RecordBatch.from_pydict({"ids": [ids], "weights": [weights], "queries": [[7, 8, 9]], "counts": [[1.0, 1.0, 2e6]]})
+    best = pa.Table.from_batches(block_scores.best_of_block([rows], 2)).to_pydict()
+    assert sorted(zip(best["query"], best["id"])) == [(7, "d1"), (7, "d2"), (8, "d1"), (8, "d2"), (9, "d1"), (9, "d2")]
